@@ -9,13 +9,19 @@ so the constants document the results independently of the Spark code.
 
 from __future__ import annotations
 
-# Behaviour lines parsed and validated; one row per line with its reject reason.
-BEHAVIOR_PARSED = """
+
+def behavior_parsed(source: str = "behavior_lines", carry: str = "source_file, line_no") -> str:
+    """CTEs parsing the ``value`` lines of ``source``, keeping the ``carry`` columns.
+
+    ``behavior_checked`` has every line with its reject reason (null when
+    valid); ``behavior_valid`` the typed fields of the valid lines.
+    """
+    return f"""
 behavior_split AS (
-  SELECT source_file, line_no, value, string_split(value, ',') AS f FROM behavior_lines
+  SELECT {carry}, value, string_split(value, ',') AS f FROM {source}
 ),
 behavior_parsed AS (
-  SELECT source_file, line_no, value, len(f) AS n, f[4] AS behavior, f[5] AS ts_text,
+  SELECT {carry}, value, len(f) AS n, f[4] AS behavior, f[5] AS ts_text,
     CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS user_id,
     CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS item_id,
     CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS category_id,
@@ -35,10 +41,14 @@ behavior_checked AS (
   FROM behavior_parsed
 ),
 behavior_valid AS (
-  SELECT source_file, line_no, user_id, item_id, category_id, behavior, ts_s
+  SELECT {carry}, user_id, item_id, category_id, behavior, ts_s
   FROM behavior_checked WHERE reason IS NULL
 )"""
 
+
+# Behaviour lines parsed and validated; one row per line with its reject reason.
+BEHAVIOR_PARSED = behavior_parsed()
+
 # Access-log lines parsed and validated; one row per line with its reject reason.
 ACCESS_LOG_PARSED = """
 access_split AS (
@@ -72,7 +82,7 @@ access_valid AS (
 )"""
 
 
-def window_ends(ts_seconds: str, slide_s: int, windows: int) -> str:
+def window_ends(ts_seconds: str, slide_s: int) -> str:
     """SQL for the epoch-ms end of the i-th window holding ``ts_seconds``; needs ``r(i)``."""
     pane = f"(({ts_seconds}) - ((({ts_seconds}) % {slide_s}) + {slide_s}) % {slide_s}) // {slide_s}"
     return f"({pane} + i) * {slide_s * 1000}"
@@ -82,7 +92,7 @@ def sliding_counts(source: str, keys: str, ts_seconds: str = "ts_s",
                    slide_s: int = 300, windows: int = 12) -> str:
     """SELECT of ``window_end_ms, <keys>, cnt`` from ``source``, windows of ``windows`` slides."""
     return f"""
-  SELECT {window_ends(ts_seconds, slide_s, windows)} AS window_end_ms, {keys}, count(*) AS cnt
+  SELECT {window_ends(ts_seconds, slide_s)} AS window_end_ms, {keys}, count(*) AS cnt
   FROM {source} CROSS JOIN range(1, {windows + 1}) AS r(i)
   GROUP BY ALL"""
 
