@@ -19,7 +19,7 @@ from clickrank.operators.ranking import changelog, top_n_per_window
 from clickrank.operators.report import leaderboard
 from clickrank.operators.window_counts import sliding_window_counts
 from clickrank.functions.durations import spark_interval, to_micros
-from clickrank.plans.sql_parts import BEHAVIOR_PARSED, ranked, sliding_counts
+from clickrank.plans.sql_parts import BEHAVIOR_PARSED, behavior_parsed, ranked, sliding_counts
 from clickrank.sources.sinks import write_table
 from clickrank.sources.tables import behavior_lines
 
@@ -315,3 +315,16 @@ HOT_ITEMS_DAY_WINDOW_SQL = f"""WITH {BEHAVIOR_PARSED},
 pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv'),
 counts AS ({sliding_counts("pv", "item_id", slide_s=3600, windows=24)})
 SELECT window_end_ms, item_id, cnt, row_num FROM ({ranked("counts", "item_id")})"""
+
+
+# Counts and ranking over distinct stored lines (a line is its source_file and line_no).
+DISTINCT_LINES = "distinct_lines AS (SELECT DISTINCT source_file, line_no, value FROM behavior_lines),"
+
+DISTINCT_ITEM_WINDOW_COUNTS_SQL = f"""WITH {DISTINCT_LINES} {behavior_parsed("distinct_lines")},
+pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv')
+{sliding_counts("pv", "item_id")}"""
+
+DISTINCT_HOT_ITEMS_SQL = f"""WITH {DISTINCT_LINES} {behavior_parsed("distinct_lines")},
+pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv'),
+counts AS ({sliding_counts("pv", "item_id")})
+SELECT window_end_ms, item_id, cnt, row_num FROM ({ranked("counts", "item_id")})"""
