@@ -64,7 +64,8 @@ class SlidingWindows:
         g_ms = g // MICROS_PER_MILLI
         first = ceil_div(pane + F.lit(1 - z), s)
         last = floor_div(pane, s)
-        return F.transform(F.sequence(first, last), lambda m: (m * s + z) * g_ms)
+        step = s * g_ms
+        return F.sequence((first * s + z) * g_ms, (last * s + z) * g_ms, F.lit(step).cast("bigint"))
 
 
 def window_end_ms(window: Column) -> Column:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.access_log import access_log_columns
-from clickrank.functions.behavior import behavior_columns
+from clickrank.functions import access_log as log_fields
+from clickrank.functions import behavior as behavior_fields
 
 ON_ERROR_MODES = ("fail", "drop")
 
@@ -23,6 +23,39 @@ BEHAVIOR_EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 REQUEST_COLUMNS = ["ip", "user_id", "ts", "method", "url"]
 
 
+def bind_once(df: DataFrame, keep: list[str], value: Column, name: str) -> DataFrame:
+    """``df[keep]`` plus ``value`` as column ``name``, computed once per row.
+
+    The value goes through a one-element explode.  Catalyst cannot push a
+    filter below a generator, so later steps and the validity filter all read
+    the bound column instead of re-evaluating the expression inline (a filter
+    pushed through a projection would otherwise copy the expression into
+    every place that uses it).
+    """
+    return df.select(*keep, F.explode(F.array(value)).alias(name))
+
+
+def bind_fields_once(df: DataFrame, keep: list[str], fields: Column) -> DataFrame:
+    """``df[keep]`` plus the fields of struct ``fields`` as columns, computed once per row."""
+    return df.select(*keep, F.inline(F.array(fields)))
+
+
+def _parse(df: DataFrame, keep: list[str], text: str, split, struct) -> DataFrame:
+    parts = bind_once(df, keep, split(F.col(text)), "_parts")
+    return bind_fields_once(parts, keep, struct(F.col("_parts")))
+
+
+def parse_behavior_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their typed behaviour fields and ``reject_reason`` alongside."""
+    keep = ["source_file", "line_no", "value"]
+    typed = _parse(lines, keep, "value", behavior_fields.split_line, behavior_fields.behavior_struct)
+    return typed.select(
+        *keep, "user_id", "item_id", "category_id", "behavior",
+        behavior_fields.behavior_ts().alias("ts"),
+        behavior_fields.behavior_reason(F.col("value")).alias("reject_reason"),
+    )
+
+
 def _keep_valid(parsed: DataFrame, on_error: str, what: str, where: Column) -> DataFrame:
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
@@ -44,11 +77,6 @@ def _topic_position() -> Column:
     )
 
 
-def parse_behavior_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their typed behaviour fields and ``reject_reason`` alongside."""
-    return lines.select("source_file", "line_no", "value", *behavior_columns(F.col("value")))
-
-
 def behavior_events(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """Typed behaviour events (source_file, line_no, user_id, item_id, category_id, behavior, ts).
 
@@ -69,7 +97,11 @@ def behavior_rejects(lines: DataFrame) -> DataFrame:
 
 def parse_access_log_lines(lines: DataFrame) -> DataFrame:
     """Lines with their typed request fields and ``reject_reason`` alongside."""
-    return lines.select("source_file", "line_no", "value", *access_log_columns(F.col("value")))
+    keep = ["source_file", "line_no", "value"]
+    typed = _parse(lines, keep, "value", log_fields.split_line, log_fields.access_log_struct)
+    return typed.select(
+        *keep, *REQUEST_COLUMNS, log_fields.access_log_reason(F.col("value")).alias("reject_reason")
+    )
 
 
 def access_log_events(lines: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -93,16 +125,19 @@ def parse_behavior_records(records: DataFrame) -> DataFrame:
     A record is valid when its value is present, is UTF-8 and decodes to a
     valid behaviour line.
     """
+    keep = ["topic", "partition", "offset", "value"]
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    cols = behavior_columns(text)
-    line_reason = cols[-1]
+    decoded = bind_once(records, keep, text, "_text")
+    typed = _parse(decoded, keep + ["_text"], "_text", behavior_fields.split_line, behavior_fields.behavior_struct)
     reason = (
         F.when(F.col("value").isNull(), F.lit("value is missing"))
-        .when(text.isNull(), F.lit("value is not UTF-8"))
-        .otherwise(line_reason)
-        .alias("reject_reason")
+        .when(F.col("_text").isNull(), F.lit("value is not UTF-8"))
+        .otherwise(behavior_fields.behavior_reason(F.col("_text")))
+    )
+    return typed.select(
+        *keep, "user_id", "item_id", "category_id", "behavior",
+        behavior_fields.behavior_ts().alias("ts"), reason.alias("reject_reason"),
     )
-    return records.select("topic", "partition", "offset", "value", *cols[:-1], reason)
 
 
 def behavior_topic_events(records: DataFrame, on_error: str = "fail") -> DataFrame:

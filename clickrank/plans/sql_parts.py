@@ -30,7 +30,8 @@ behavior_parsed AS (
 ),
 behavior_checked AS (
   SELECT *,
-    CASE WHEN value = '' THEN 'empty line'
+    CASE WHEN value IS NULL THEN 'line is missing'
+         WHEN value = '' THEN 'empty line'
          WHEN n < 5 THEN 'fewer than five comma-separated fields'
          WHEN user_id IS NULL THEN 'user_id is not a 64-bit integer'
          WHEN item_id IS NULL THEN 'item_id is not a 64-bit integer'
@@ -70,7 +71,8 @@ access_timed AS (
 ),
 access_checked AS (
   SELECT *,
-    CASE WHEN value = '' THEN 'empty line'
+    CASE WHEN value IS NULL THEN 'line is missing'
+         WHEN value = '' THEN 'empty line'
          WHEN n < 7 THEN 'fewer than seven space-separated fields'
          WHEN tp IS NULL THEN 'time is not d/M/yyyy:H:m:s'
          WHEN ts_s IS NULL THEN 'time is not a real date and time'
