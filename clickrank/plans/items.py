@@ -22,6 +22,7 @@ from clickrank.functions.durations import spark_interval, to_micros
 from clickrank.plans.sql_parts import BEHAVIOR_PARSED, behavior_parsed, ranked, sliding_counts
 from clickrank.sources.sinks import write_table
 from clickrank.sources.tables import behavior_lines
+from clickrank.sources.text import read_text_lines
 
 TOP_N = 5
 SIZE = "1 hour"
@@ -60,6 +61,19 @@ def behavior_ingest(
     return events
 
 
+def ingest_behavior_files(
+    spark: SparkSession, path: str, output_path: str | None = None, on_error: str = "fail"
+) -> DataFrame:
+    """Typed behaviour events read straight from raw behaviour text files at ``path``.
+
+    Lines keep their file and line number; see ``clickrank.sources.text``.
+    """
+    events = behavior_events(read_text_lines(spark, path), on_error=on_error)
+    if output_path:
+        write_table(events, output_path)
+    return events
+
+
 VALID_BEHAVIOR_EVENTS_SQL = f"""WITH {BEHAVIOR_PARSED}
 SELECT source_file, line_no, user_id, item_id, category_id, behavior, make_timestamptz(ts_s * 1000000) AS ts
 FROM behavior_valid"""

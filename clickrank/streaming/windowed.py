@@ -109,3 +109,15 @@ def top_n_per_batch(key: str, n: int, partition_by: str | Sequence[str] = "windo
         return top_n_per_window(batch, key, n, partition_by=partition_by)
 
     return rank
+
+
+def to_console_stream(stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every appended row of a stream to the console, text untruncated."""
+    return (
+        stream.writeStream.outputMode("append")
+        .format("console")
+        .option("truncate", False)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

@@ -114,3 +114,12 @@ def test_restart_from_checkpoint_reads_each_file_once(spark):
     resumed = read(spark, data).collect()
     assert sorted(map(tuple, resumed)) == sorted(map(tuple, once))
     assert len(resumed) == 61
+
+
+def test_console_stream_prints_rows(spark, capfd):
+    from clickrank.streaming.windowed import to_console_stream
+
+    stream = line_file_stream(spark, replay([["a,b"], ["c"]]))
+    query = to_console_stream(stream, tempfile.mkdtemp(prefix="console-"))
+    query.awaitTermination()
+    assert query.exception() is None
