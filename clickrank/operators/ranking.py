@@ -31,6 +31,22 @@ def top_n_per_window(
     return ranked.select(*counts.columns, F.col("_rn").cast("bigint").alias("row_num"))
 
 
+def net_changes(tagged: DataFrame, side: str = "side") -> DataFrame:
+    """Rows ``(is_add, *columns)`` from rows tagged ``side`` -1 (previous) or +1 (current).
+
+    A row's multiplicities on both sides are netted: a surplus in current is
+    that many additions, a surplus in previous that many removals, equal rows
+    vanish.  One aggregation, grouped by every column, does it.
+    """
+    columns = [c for c in tagged.columns if c != side]
+    net = tagged.groupBy(*columns).agg(F.sum(side).alias("_net")).where(F.col("_net") != 0)
+    return net.select(
+        (F.col("_net") > 0).alias("is_add"),
+        *columns,
+        F.explode(F.array_repeat(F.lit(True), F.abs(F.col("_net")).cast("int"))).alias("_copy"),
+    ).drop("_copy")
+
+
 def changelog(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Rows ``(is_add, *columns)`` that turn ``previous`` into ``current``.
 
@@ -41,12 +57,7 @@ def changelog(previous: DataFrame, current: DataFrame) -> DataFrame:
     aggregation over the union replaces two ``exceptAll`` passes.
     """
     columns = current.columns
-    tagged = previous.select(*columns, F.lit(-1).alias("_side")).unionByName(
-        current.select(*columns, F.lit(1).alias("_side"))
+    tagged = previous.select(*columns, F.lit(-1).alias("side")).unionByName(
+        current.select(*columns, F.lit(1).alias("side"))
     )
-    net = tagged.groupBy(*columns).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
-    return net.select(
-        (F.col("_net") > 0).alias("is_add"),
-        *columns,
-        F.explode(F.array_repeat(F.lit(True), F.abs(F.col("_net")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    return net_changes(tagged)

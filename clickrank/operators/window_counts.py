@@ -5,6 +5,10 @@ pane count to the windows holding that pane, then sum per (window, key).  The
 first aggregate shrinks hot keys to one row per pane before anything is
 fanned out, and grouping on (window, key) spreads even a very hot key over all
 windows, so no single task has to take a third of the rows.
+
+The two halves are separate functions so that jobs needing several window
+counts over the same events (for example before and after a cut-off) can
+share one pass over the input.
 """
 
 from __future__ import annotations
@@ -20,6 +24,38 @@ DEFAULT_SIZE = "1 hour"
 DEFAULT_SLIDE = "5 minutes"
 
 
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def pane_counts(
+    events: DataFrame,
+    keys: str | Sequence[str],
+    geometry: SlidingWindows,
+    *,
+    ts: str = "ts",
+    where: Column | None = None,
+) -> DataFrame:
+    """Rows ``(pane, *keys, pane_cnt)``: events per pane of ``geometry`` and key."""
+    keys = _as_list(keys)
+    if where is not None:
+        events = events.where(where)
+    return (
+        events.select(*keys, geometry.pane(F.col(ts)).alias("pane"))
+        .groupBy("pane", *keys)
+        .agg(F.count(F.lit(1)).alias("pane_cnt"))
+    )
+
+
+def spread_to_windows(panes: DataFrame, keys: str | Sequence[str], geometry: SlidingWindows) -> DataFrame:
+    """Rows ``(window_end_ms, *keys, cnt)`` from pane counts; other pane columns are summed over."""
+    keys = _as_list(keys)
+    spread = panes.select(
+        F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms"), *keys, "pane_cnt"
+    )
+    return spread.groupBy("window_end_ms", *keys).agg(F.sum("pane_cnt").cast("bigint").alias("cnt"))
+
+
 def sliding_window_counts(
     events: DataFrame,
     keys: str | Sequence[str],
@@ -35,16 +71,5 @@ def sliding_window_counts(
     Duplicate events count separately.  ``window_end_ms`` is the end of the
     window in epoch milliseconds.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
     geometry = SlidingWindows.of(size, slide)
-    if where is not None:
-        events = events.where(where)
-    per_pane = (
-        events.select(*keys, geometry.pane(F.col(ts)).alias("pane"))
-        .groupBy("pane", *keys)
-        .agg(F.count(F.lit(1)).alias("pane_cnt"))
-    )
-    spread = per_pane.select(
-        F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms"), *keys, "pane_cnt"
-    )
-    return spread.groupBy("window_end_ms", *keys).agg(F.sum("pane_cnt").cast("bigint").alias("cnt"))
+    return spread_to_windows(pane_counts(events, keys, geometry, ts=ts, where=where), keys, geometry)

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.behavior import PAGE_VIEW
 from clickrank.operators.ingest import behavior_events, behavior_rejects
-from clickrank.operators.ranking import changelog, top_n_per_window
+from clickrank.operators.ranking import net_changes, top_n_per_window
 from clickrank.operators.report import leaderboard
-from clickrank.operators.window_counts import sliding_window_counts
-from clickrank.functions.durations import spark_interval, to_micros
+from clickrank.functions.windows import SlidingWindows
+from clickrank.operators.window_counts import pane_counts, sliding_window_counts
+from clickrank.functions.durations import spark_interval
 from clickrank.plans.sql_parts import BEHAVIOR_PARSED, behavior_parsed, ranked, sliding_counts
 from clickrank.sources.sinks import write_table
 from clickrank.sources.tables import behavior_lines
@@ -249,22 +250,36 @@ def hot_items_changelog(
     """Changes (is_add, window_end_ms, item_id, cnt, row_num) from the ranking of page views
     before ``cutoff`` to the ranking of all page views.
 
-    Windows ending at or before the cut-off are equal in both rankings, so only
-    later windows are compared, and the earlier ranking only needs the page
-    views of the last window length before the cut-off.
+    One pass over the input: page views are counted per pane, item and side
+    of the cut-off, spread to their windows once, and one aggregation gives
+    every (window, item) both its full count and its count before the
+    cut-off.  Both rankings then run as one ranking partitioned by side and
+    window, and one aggregation nets them.  Windows ending at or before the
+    cut-off are equal in both rankings, so only later windows are ranked.
     """
+    geometry = SlidingWindows.of(size, slide)
     cutoff_ms = int(cutoff.timestamp() * 1000)
-    size_us = to_micros(size)
-    after = F.col("window_end_ms") > cutoff_ms
-    current = hot_items(spark, data_dir, n, size, slide).where(after)
-    cutoff_ts = F.timestamp_millis(F.lit(cutoff_ms))
-    recent = valid_behavior_events(spark, data_dir).where(
-        (F.col("ts") < cutoff_ts) & (F.col("ts") >= cutoff_ts - F.expr(f"INTERVAL {size_us} MICROSECONDS"))
+    events = valid_behavior_events(spark, data_dir).withColumn(
+        "before", F.col("ts") < F.timestamp_millis(F.lit(cutoff_ms))
     )
-    previous_counts = sliding_window_counts(recent, "item_id", size=size, slide=slide, where=is_page_view())
-    previous = top_n_per_window(previous_counts.where(after), "item_id", n)
-    cols = ["window_end_ms", "item_id", "cnt", "row_num"]
-    return changelog(previous.select(*cols), current.select(*cols))
+    panes = pane_counts(events, ["item_id", "before"], geometry, where=is_page_view())
+    spread = panes.select(
+        F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms"), "item_id", "before", "pane_cnt"
+    ).where(F.col("window_end_ms") > cutoff_ms)
+    both = spread.groupBy("window_end_ms", "item_id").agg(
+        F.sum(F.when(F.col("before"), F.col("pane_cnt"))).cast("bigint").alias("cnt_before"),
+        F.sum("pane_cnt").cast("bigint").alias("cnt_all"),
+    )
+    # Each (window, item) once per side: -1 counts before the cut-off, +1 all counts.
+    sides = both.select(
+        "window_end_ms", "item_id",
+        F.inline(F.array(
+            F.struct(F.lit(-1).alias("side"), F.col("cnt_before").alias("cnt")),
+            F.struct(F.lit(1).alias("side"), F.col("cnt_all").alias("cnt")),
+        )),
+    ).where(F.col("cnt") > 0)
+    ranked = top_n_per_window(sides, "item_id", n, partition_by=["side", "window_end_ms"])
+    return net_changes(ranked.select("window_end_ms", "item_id", "cnt", "row_num", "side"))
 
 
 HOT_ITEMS_CHANGELOG_SQL = f"""WITH {BEHAVIOR_PARSED},
