@@ -57,27 +57,31 @@ def _get_counts(requests: DataFrame, delay: str) -> DataFrame:
 
 def item_window_counts_stream(
     lines: DataFrame, output: str, checkpoint: str, *, delay: str = BEHAVIOR_DELAY,
-    on_error: str = "drop", trigger: dict | None = None,
+    on_error: str = "drop", trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append (window_end_ms, item_id, cnt) page-view counts, each once when its window closes."""
     events = behavior_events(lines, on_error=on_error)
-    return write_append(_page_view_counts(events, delay), output, checkpoint, trigger)
+    return write_append(
+        _page_view_counts(events, delay), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def hot_items_stream(
     lines: DataFrame, output: str, checkpoint: str, *, n: int = TOP_N, delay: str = BEHAVIOR_DELAY,
-    on_error: str = "drop", trigger: dict | None = None,
+    on_error: str = "drop", trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed window's top ``n`` items (window_end_ms, item_id, cnt, row_num)."""
     events = behavior_events(lines, on_error=on_error)
     return write_per_batch(
-        _page_view_counts(events, delay), top_n_per_batch("item_id", n), output, checkpoint, trigger
+        _page_view_counts(events, delay), top_n_per_batch("item_id", n), output, checkpoint, trigger,
+        state_partitions=state_partitions,
     )
 
 
 def window_event_counts_stream(
     lines: DataFrame, output: str, checkpoint: str, *, delay: str = BEHAVIOR_DELAY,
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append (window_end_ms, counted): valid behaviour rows a windowed stream counted per window.
 
@@ -86,7 +90,10 @@ def window_event_counts_stream(
     """
     events = behavior_events(lines, on_error="drop")
     counts = windowed_counts_stream(events, [], size=SIZE, slide=SLIDE, delay=delay)
-    return write_append(counts.withColumnRenamed("cnt", "counted"), output, checkpoint, trigger)
+    return write_append(
+        counts.withColumnRenamed("cnt", "counted"), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def late_event_report(all_rows: DataFrame, counted: DataFrame) -> DataFrame:
@@ -109,28 +116,37 @@ def late_event_report(all_rows: DataFrame, counted: DataFrame) -> DataFrame:
 
 def access_log_stream_ingest(
     lines: DataFrame, output: str, checkpoint: str, *, on_error: str = "drop",
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append typed requests of every valid line; no watermark, so late lines are kept."""
-    return write_append(access_log_events(lines, on_error=on_error), output, checkpoint, trigger)
+    return write_append(
+        access_log_events(lines, on_error=on_error), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def page_window_counts_stream(
     lines: DataFrame, output: str, checkpoint: str, *, delay: str = ACCESS_LOG_DELAY,
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append (window_end_ms, url, cnt) GET counts, tolerating ``delay`` of disorder."""
     requests = access_log_events(lines, on_error="drop")
-    return write_append(_get_counts(requests, delay), output, checkpoint, trigger)
+    return write_append(
+        _get_counts(requests, delay), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def hot_pages_stream(
     lines: DataFrame, output: str, checkpoint: str, *, n: int = TOP_N, delay: str = ACCESS_LOG_DELAY,
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed window's top ``n`` URLs (window_end_ms, url, cnt, row_num)."""
     requests = access_log_events(lines, on_error="drop")
-    return write_per_batch(_get_counts(requests, delay), top_n_per_batch("url", n), output, checkpoint, trigger)
+    return write_per_batch(
+        _get_counts(requests, delay), top_n_per_batch("url", n), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 # ---------------------------------------------------------------- behaviour topic
@@ -138,42 +154,54 @@ def hot_pages_stream(
 
 def behavior_topic_ingest(
     records: DataFrame, output: str, checkpoint: str, *, on_error: str = "drop",
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append typed events (partition, offset, five fields) of every valid message."""
-    return write_append(behavior_topic_events(records, on_error=on_error), output, checkpoint, trigger)
+    return write_append(
+        behavior_topic_events(records, on_error=on_error), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def behavior_topic_rejects_stream(
-    records: DataFrame, output: str, checkpoint: str, *, trigger: dict | None = None
+    records: DataFrame, output: str, checkpoint: str, *, trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append invalid messages (partition, offset, value, reason) to a quarantine table."""
-    return write_append(behavior_topic_rejects(records), output, checkpoint, trigger)
+    return write_append(
+        behavior_topic_rejects(records), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def item_window_counts_topic_stream(
     records: DataFrame, output: str, checkpoint: str, *, delay: str = BEHAVIOR_DELAY,
-    on_error: str = "drop", trigger: dict | None = None,
+    on_error: str = "drop", trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append page-view counts per item and window from the topic, each once."""
     events = behavior_topic_events(records, on_error=on_error)
-    return write_append(_page_view_counts(events, delay), output, checkpoint, trigger)
+    return write_append(
+        _page_view_counts(events, delay), output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )
 
 
 def hot_items_topic_stream(
     records: DataFrame, output: str, checkpoint: str, *, n: int = TOP_N, delay: str = BEHAVIOR_DELAY,
-    on_error: str = "drop", trigger: dict | None = None,
+    on_error: str = "drop", trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed window's top ``n`` items from the topic."""
     events = behavior_topic_events(records, on_error=on_error)
     return write_per_batch(
-        _page_view_counts(events, delay), top_n_per_batch("item_id", n), output, checkpoint, trigger
+        _page_view_counts(events, delay), top_n_per_batch("item_id", n), output, checkpoint, trigger,
+        state_partitions=state_partitions,
     )
 
 
 def hot_items_topic_report(
     records: DataFrame, output: str, checkpoint: str, *, n: int = TOP_N, delay: str = BEHAVIOR_DELAY,
     on_error: str = "drop", print_blocks: bool = False, trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append one leaderboard block (window_end_ms, report) per closed window from the topic.
 
@@ -190,4 +218,7 @@ def hot_items_topic_report(
                 print(row["report"], end="")
         return blocks
 
-    return write_per_batch(_page_view_counts(events, delay), report, output, checkpoint, trigger)
+    return write_per_batch(
+        _page_view_counts(events, delay), report, output, checkpoint, trigger,
+        state_partitions=state_partitions,
+    )

@@ -20,6 +20,7 @@ failure overwrites its own folder, so no window is emitted twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,27 @@ from clickrank.functions.windows import window_end_ms
 from clickrank.operators.ranking import top_n_per_window
 
 BATCH_ID_COLUMN = "batch_id"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions_set(spark, state_partitions: int | None):
+    """Start a query with ``state_partitions`` state-store (and shuffle) partitions.
+
+    The number is read when a query first starts on a checkpoint and is fixed
+    from then on; a query keeps the session settings it started with, so the
+    session's own value is restored right after the start.  Size it to the
+    cluster (a small multiple of the total cores); None keeps the session's.
+    """
+    if state_partitions is None:
+        yield
+        return
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def windowed_counts_stream(
@@ -59,16 +81,20 @@ def windowed_counts_stream(
     )
 
 
-def write_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def write_append(
+    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append a stream to a Parquet table; the file sink's log makes it exactly once."""
-    return (
+    writer = (
         stream.writeStream.outputMode("append")
         .format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with state_partitions_set(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def write_per_batch(
@@ -78,6 +104,7 @@ def write_per_batch(
     checkpoint: str,
     trigger: dict | None = None,
     output_format: str = "parquet",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Apply a batch ``transform`` to every micro-batch and write it under ``path/batch_id=N``.
 
@@ -93,13 +120,14 @@ def write_per_batch(
             .save(f"{path}/{BATCH_ID_COLUMN}={batch_id}")
         )
 
-    return (
+    writer = (
         stream.writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with state_partitions_set(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def top_n_per_batch(key: str, n: int, partition_by: str | Sequence[str] = "window_end_ms"):
