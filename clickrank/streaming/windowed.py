@@ -34,24 +34,44 @@ BATCH_ID_COLUMN = "batch_id"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-@contextmanager
-def state_partitions_set(spark, state_partitions: int | None):
-    """Start a query with ``state_partitions`` state-store (and shuffle) partitions.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTINGS = {
+    # Window state off the JVM heap, committed as small changelogs.
+    "rocksdb": {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    },
+    # Whatever the session is configured with.
+    "session": {},
+}
+
 
-    The number is read when a query first starts on a checkpoint and is fixed
-    from then on; a query keeps the session settings it started with, so the
-    session's own value is restored right after the start.  Size it to the
-    cluster (a small multiple of the total cores); None keeps the session's.
+@contextmanager
+def stream_settings(spark, state_partitions: int | None = None, state_store: str = "rocksdb"):
+    """Settings a query takes when it starts; the session's own values come back afterwards.
+
+    ``state_partitions`` is the number of state-store (and shuffle) partitions
+    and ``state_store`` the state backend: ``"rocksdb"`` keeps window state
+    on local disk with bounded memory, which suits large state, ``"session"``
+    keeps the session's configuration.  Both are fixed when a query first
+    starts on a checkpoint; a restart keeps what the checkpoint recorded.
+    Size the partitions to the cluster (a small multiple of the total cores);
+    None keeps the session's.
     """
-    if state_partitions is None:
-        yield
-        return
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    settings = dict(STATE_STORE_SETTINGS[state_store])
+    if state_partitions is not None:
+        settings[SHUFFLE_PARTITIONS] = str(int(state_partitions))
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def windowed_counts_stream(
@@ -83,7 +103,7 @@ def windowed_counts_stream(
 
 def write_append(
     stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, state_store: str = "rocksdb",
 ) -> StreamingQuery:
     """Append a stream to a Parquet table; the file sink's log makes it exactly once."""
     writer = (
@@ -93,7 +113,7 @@ def write_append(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    with state_partitions_set(stream.sparkSession, state_partitions):
+    with stream_settings(stream.sparkSession, state_partitions, state_store):
         return writer.start()
 
 
@@ -105,6 +125,7 @@ def write_per_batch(
     trigger: dict | None = None,
     output_format: str = "parquet",
     state_partitions: int | None = None,
+    state_store: str = "rocksdb",
 ) -> StreamingQuery:
     """Apply a batch ``transform`` to every micro-batch and write it under ``path/batch_id=N``.
 
@@ -126,7 +147,7 @@ def write_per_batch(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    with state_partitions_set(stream.sparkSession, state_partitions):
+    with stream_settings(stream.sparkSession, state_partitions, state_store):
         return writer.start()
 
 
