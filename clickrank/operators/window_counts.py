@@ -73,3 +73,30 @@ def sliding_window_counts(
     """
     geometry = SlidingWindows.of(size, slide)
     return spread_to_windows(pane_counts(events, keys, geometry, ts=ts, where=where), keys, geometry)
+
+
+def distinct_per_window(
+    events: DataFrame,
+    value: str,
+    *,
+    size="1 hour",
+    slide="1 hour",
+    ts: str = "ts",
+    where: Column | None = None,
+    name: str = "distinct_cnt",
+) -> DataFrame:
+    """Rows ``(window_end_ms, <name>)``: how many distinct ``value``s each window holds.
+
+    Exact.  Values are first made distinct per pane (a partial aggregate, so a
+    value with a third of all rows becomes one row per pane), then spread to
+    windows, made distinct per window and counted with a partial count.  No
+    window's values are gathered into one place.
+    """
+    geometry = SlidingWindows.of(size, slide)
+    if where is not None:
+        events = events.where(where)
+    per_pane = events.select(geometry.pane(F.col(ts)).alias("pane"), value).distinct()
+    per_window = per_pane.select(
+        F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms"), value
+    ).distinct()
+    return per_window.groupBy("window_end_ms").agg(F.count(F.lit(1)).alias(name))

@@ -18,9 +18,9 @@ from clickrank.operators.ingest import behavior_events, behavior_rejects
 from clickrank.operators.ranking import net_changes, top_n_per_window
 from clickrank.operators.report import leaderboard
 from clickrank.functions.windows import SlidingWindows
-from clickrank.operators.window_counts import pane_counts, sliding_window_counts
+from clickrank.operators.window_counts import distinct_per_window, pane_counts, sliding_window_counts
 from clickrank.functions.durations import spark_interval
-from clickrank.plans.sql_parts import BEHAVIOR_PARSED, behavior_parsed, ranked, sliding_counts
+from clickrank.plans.sql_parts import BEHAVIOR_PARSED, behavior_parsed, ranked, sliding_counts, window_ends
 from clickrank.sources.sinks import write_table
 from clickrank.sources.tables import behavior_lines
 from clickrank.sources.text import read_text_lines
@@ -357,3 +357,33 @@ DISTINCT_HOT_ITEMS_SQL = f"""WITH {DISTINCT_LINES} {behavior_parsed("distinct_li
 pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv'),
 counts AS ({sliding_counts("pv", "item_id")})
 SELECT window_end_ms, item_id, cnt, row_num FROM ({ranked("counts", "item_id")})"""
+
+
+# ---------------------------------------------------------------- traffic per hour
+
+
+def page_views_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per hour of event time (PV): (window_end_ms, cnt), hours aligned to the epoch."""
+    return sliding_window_counts(
+        valid_behavior_events(spark, data_dir), [], size="1 hour", slide="1 hour", where=is_page_view()
+    )
+
+
+PAGE_VIEWS_PER_HOUR_SQL = f"""WITH {BEHAVIOR_PARSED},
+pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv')
+SELECT {window_ends("ts_s", 3600)} AS window_end_ms, count(*) AS cnt
+FROM pv CROSS JOIN range(1, 2) AS r(i) GROUP BY ALL"""
+
+
+def unique_visitors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users with a page view per hour of event time (UV): (window_end_ms, uv)."""
+    return distinct_per_window(
+        valid_behavior_events(spark, data_dir), "user_id", size="1 hour", slide="1 hour",
+        where=is_page_view(), name="uv",
+    )
+
+
+UNIQUE_VISITORS_PER_HOUR_SQL = f"""WITH {BEHAVIOR_PARSED},
+pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv')
+SELECT {window_ends("ts_s", 3600)} AS window_end_ms, count(DISTINCT user_id) AS uv
+FROM pv CROSS JOIN range(1, 2) AS r(i) GROUP BY ALL"""

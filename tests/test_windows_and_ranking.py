@@ -119,3 +119,23 @@ def test_counts_sum_to_twelve_per_event(spark, events):
         rows.sort(key=lambda r: r.row_num)
         assert [r.row_num for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.cnt >= b.cnt for a, b in zip(rows, rows[1:]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 5), st.integers(-4_000, 8_000)), min_size=1, max_size=30))
+def test_distinct_per_sliding_window_matches_brute_force(spark, events):
+    from clickrank.operators.window_counts import distinct_per_window
+
+    df = spark.createDataFrame(events, "user_id long, s long").select(
+        "user_id", F.timestamp_seconds("s").alias("ts")
+    )
+    got = {r.window_end_ms: r.users for r in distinct_per_window(
+        df, "user_id", size="10 minutes", slide="4 minutes", name="users"
+    ).collect()}
+    expected = {}
+    for user, s in events:
+        first = (s - 600) // 240 + 1
+        for m in range(first, s // 240 + 1):
+            if m * 240 <= s < m * 240 + 600:
+                expected.setdefault((m * 240 + 600) * 1000, set()).add(user)
+    assert got == {k: len(v) for k, v in expected.items()}
