@@ -17,6 +17,7 @@ from clickrank.functions.behavior import PAGE_VIEW
 from clickrank.operators.ingest import behavior_events, behavior_rejects
 from clickrank.operators.ranking import net_changes, top_n_per_window
 from clickrank.operators.report import leaderboard
+from clickrank.operators.top_windows import top_n_window_counts
 from clickrank.functions.windows import SlidingWindows
 from clickrank.operators.window_counts import distinct_per_window, pane_counts, sliding_window_counts
 from clickrank.functions.durations import spark_interval
@@ -155,11 +156,20 @@ def item_window_counts_sql(
 # ---------------------------------------------------------------- rankings
 
 
-def hot_items(spark: SparkSession, data_dir: str, n: int = TOP_N, size=SIZE, slide=SLIDE) -> DataFrame:
+def hot_items(
+    spark: SparkSession, data_dir: str, n: int = TOP_N, size=SIZE, slide=SLIDE, prune_tail: bool = False,
+) -> DataFrame:
     """Every slide, the ``n`` items with the most page views in the preceding window.
 
-    Rows (window_end_ms, item_id, cnt, row_num).
+    Rows (window_end_ms, item_id, cnt, row_num).  ``prune_tail`` ranks with
+    the bound-pruned plan of ``clickrank.operators.top_windows``, which avoids
+    spreading a long tail of rarely viewed items to every window; it gives the
+    same rows and pays off when the tail is large, not on small inputs.
     """
+    if prune_tail:
+        return top_n_window_counts(
+            valid_behavior_events(spark, data_dir), "item_id", n, size=size, slide=slide, where=is_page_view()
+        )
     return top_n_per_window(item_window_counts(spark, data_dir, size, slide), "item_id", n)
 
 
