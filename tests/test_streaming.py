@@ -123,3 +123,44 @@ def test_console_stream_prints_rows(spark, capfd):
     query = to_console_stream(stream, tempfile.mkdtemp(prefix="console-"))
     query.awaitTermination()
     assert query.exception() is None
+
+
+def topic_replay(batches: list[list[str]]) -> str:
+    """A folder with one file of topic records per batch, modification times increasing."""
+    folder = tempfile.mkdtemp(prefix="topic-")
+    start = time.time() - 3600
+    offset = 0
+    for i, lines in enumerate(batches):
+        n = len(lines)
+        table = pa.table(
+            {
+                "key": pa.array([None] * n, pa.binary()),
+                "value": pa.array([line.encode() for line in lines], pa.binary()),
+                "topic": pa.array(["behavior-events"] * n, pa.string()),
+                "partition": pa.array([0] * n, pa.int32()),
+                "offset": pa.array(range(offset, offset + n), pa.int64()),
+                "timestamp": pa.array([None] * n, pa.timestamp("us", tz="UTC")),
+                "timestampType": pa.array([0] * n, pa.int32()),
+            }
+        )
+        offset += n
+        path = os.path.join(folder, f"{i:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (start + i, start + i))
+    return folder
+
+
+def test_topic_report_prints_one_block_per_closed_window(spark, capfd):
+    from clickrank.streaming.sources import topic_record_stream
+
+    out = tempfile.mkdtemp(prefix="out-")
+    query = jobs.hot_items_topic_report(
+        topic_record_stream(spark, topic_replay([F1_LINES, [END]])),
+        os.path.join(out, "data"), os.path.join(out, "ckpt"), print_blocks=True,
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    printed = capfd.readouterr().out
+    last_block = "===================窗口结束时间2024-01-01 01:05:00.0\nNo1:商品ID = 106热门度2\n=====================\n\n"
+    assert last_block in printed
+    assert read(spark, os.path.join(out, "data")).count() == 13
