@@ -58,3 +58,13 @@ def leaderboard(ranked: DataFrame, key: str, labels: ReportLabels = ReportLabels
             ).alias("report"),
         )
     )
+
+
+def print_leaderboard(report: DataFrame) -> None:
+    """Print every block of a leaderboard, in window order.
+
+    Rows come to the driver one partition at a time (``toLocalIterator``), so
+    memory holds one partition of blocks, not the whole report.
+    """
+    for row in report.orderBy("window_end_ms").toLocalIterator():
+        print(row["report"], end="")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.behavior import PAGE_VIEW
 from clickrank.operators.ingest import behavior_events, behavior_rejects
 from clickrank.operators.ranking import net_changes, top_n_per_window
-from clickrank.operators.report import leaderboard
+from clickrank.operators.report import leaderboard, print_leaderboard
 from clickrank.operators.top_windows import top_n_window_counts
 from clickrank.functions.windows import SlidingWindows
 from clickrank.operators.window_counts import distinct_per_window, pane_counts, sliding_window_counts
@@ -232,9 +232,21 @@ def hot_items_sql(
     )
 
 
-def hot_items_report(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """One leaderboard text block per window: (window_end_ms, report)."""
-    return leaderboard(hot_items(spark, data_dir, n), "item_id")
+def hot_items_report(
+    spark: SparkSession, data_dir: str, n: int = TOP_N, output_path: str | None = None,
+    print_blocks: bool = False,
+) -> DataFrame:
+    """One leaderboard text block per window, in window order: (window_end_ms, report).
+
+    ``output_path`` also writes the blocks as a table; ``print_blocks`` prints
+    them in window order.
+    """
+    report = leaderboard(hot_items(spark, data_dir, n), "item_id").orderBy("window_end_ms")
+    if output_path:
+        write_table(report, output_path)
+    if print_blocks:
+        print_leaderboard(report)
+    return report
 
 
 HOT_ITEMS_REPORT_SQL = f"""WITH {BEHAVIOR_PARSED},

@@ -24,7 +24,7 @@ from clickrank.operators.ingest import (
     behavior_topic_events,
     behavior_topic_rejects,
 )
-from clickrank.operators.report import leaderboard
+from clickrank.operators.report import leaderboard, print_leaderboard
 from clickrank.operators.ranking import top_n_per_window
 from clickrank.streaming.windowed import (
     top_n_per_batch,
@@ -214,8 +214,7 @@ def hot_items_topic_report(
     def report(batch: DataFrame) -> DataFrame:
         blocks = leaderboard(top_n_per_window(batch, "item_id", n), "item_id")
         if print_blocks:
-            for row in blocks.orderBy("window_end_ms").toLocalIterator():
-                print(row["report"], end="")
+            print_leaderboard(blocks)
         return blocks
 
     return write_per_batch(

@@ -139,3 +139,15 @@ def test_distinct_per_sliding_window_matches_brute_force(spark, events):
             if m * 240 <= s < m * 240 + 600:
                 expected.setdefault((m * 240 + 600) * 1000, set()).add(user)
     assert got == {k: len(v) for k, v in expected.items()}
+
+
+def test_report_prints_blocks_in_window_order(spark, capfd):
+    from clickrank.operators.report import print_leaderboard
+
+    report = leaderboard(top_n_per_window(f1_counts(spark), "item_id", 5), "item_id")
+    print_leaderboard(report)
+    printed = capfd.readouterr().out
+    headers = [line for line in printed.splitlines() if line.startswith("=" * 19 + "窗口")]
+    assert len(headers) == 13
+    assert headers == sorted(headers)
+    assert headers[0].endswith("2024-01-01 00:05:00.0") and headers[-1].endswith("2024-01-01 01:05:00.0")
