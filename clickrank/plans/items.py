@@ -81,9 +81,15 @@ SELECT source_file, line_no, user_id, item_id, category_id, behavior, make_times
 FROM behavior_valid"""
 
 
-def behavior_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid behaviour lines with source_file, line_no, value and a reason."""
-    return behavior_rejects(behavior_lines(spark, data_dir))
+def behavior_rejects_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Invalid behaviour lines with source_file, line_no, value and a reason.
+
+    ``output_path`` also writes them as a quarantine table.
+    """
+    rejects = behavior_rejects(behavior_lines(spark, data_dir))
+    if output_path:
+        write_table(rejects, output_path)
+    return rejects
 
 
 BEHAVIOR_REJECTS_TABLE_SQL = f"""WITH {BEHAVIOR_PARSED}

@@ -125,3 +125,18 @@ def test_access_log_time_ignores_the_zone(spark):
     lines = lines_df(spark, ["10.0.0.1 - - 01/01/2024:00:05:30 +0800 GET /docs"])
     row = access_log_events(lines).select(F.unix_seconds("ts").alias("s")).first()
     assert row.s == 1704067200 + 330
+
+
+def test_ingest_and_quarantine_tables_are_written(spark, sf0001):
+    import os
+    import tempfile
+
+    from clickrank.plans import items, pages
+
+    out = tempfile.mkdtemp(prefix="tables-")
+    events = items.behavior_ingest(spark, sf0001, os.path.join(out, "events"), on_error="drop")
+    rejects = items.behavior_rejects_table(spark, sf0001, os.path.join(out, "rejects"))
+    assert spark.read.parquet(os.path.join(out, "events")).count() == events.count()
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() == rejects.count()
+    pages.access_log_rejects_table(spark, sf0001, os.path.join(out, "log_rejects"))
+    assert spark.read.parquet(os.path.join(out, "log_rejects")).columns == ["source_file", "line_no", "value", "reason"]
