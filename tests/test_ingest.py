@@ -14,6 +14,7 @@ from clickrank.operators.ingest import (
 )
 from tests.rows import lines_df
 
+# Behaviour and access-log lines below are made up for the test.
 ACCEPTED_BEHAVIOR = [
     "1,101,1,pv,1704067200,extra",
     "+1,-101,1,pv,1704067200",

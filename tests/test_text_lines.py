@@ -10,6 +10,7 @@ from clickrank.sources.text import read_text_lines
 
 def test_line_numbers_survive_block_splits(spark):
     folder = tempfile.mkdtemp(prefix="text-")
+    # Behaviour-like lines generated for the test, with an empty line in every file.
     expected = {}
     for f in range(3):
         lines = [f"{f},{i},{'x' * (i % 37)},pv,{1704067200 + i}" for i in range(1, 400 + 200 * f)]

@@ -14,6 +14,8 @@ def records(spark, values):
 
 
 def test_missing_non_utf8_and_invalid_values_are_rejected(spark):
+    # Message values made up for the test: a line, a missing value, bytes that are not
+    # UTF-8, a line in UTF-16, a JSON object instead of a line, and a line again.
     values = [
         b"1,101,1,pv,1704067200",
         None,
