@@ -14,14 +14,18 @@ A stored table lives in a folder with three Parquet tables:
 After a load only the window days it touched are recomputed: they are read
 back from ``contributions`` through a semi-join on the partition column, so
 Spark prunes every other day, and written with dynamic partition overwrite,
-which replaces changed rows and deletes ranks that vanished.  Loads of one
-table must be applied one at a time.
+which replaces changed rows and deletes ranks that vanished.  If a file comes
+again with content that no longer reaches a window day, that day's old
+partition for the file is overwritten with a zero-count placeholder row
+(nothing is deleted); placeholders carry no window and are skipped when the
+tables are read.  Loads of one table must be applied one at a time.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +70,24 @@ def load_contributions(load_lines: DataFrame, size="1 hour", slide="5 minutes")
     )
 
 
+def _stale_partitions(
+    spark: SparkSession, contributions_path: str, load_lines: DataFrame, new: DataFrame
+) -> list[tuple[int, str]]:
+    """(window_day, source_file) partitions stored for this load's files that it no longer fills.
+
+    Only partition keys of the load's own files come to the driver: at most
+    one per file and window day.
+    """
+    try:
+        stored = spark.read.parquet(contributions_path)
+    except AnalysisException:
+        return []
+    files = load_lines.select("source_file").distinct()
+    old = stored.select("window_day", "source_file").distinct().join(files, "source_file")
+    kept = new.select("window_day", "source_file").distinct()
+    return [tuple(r) for r in old.join(kept, ["window_day", "source_file"], "left_anti").collect()]
+
+
 def apply_load(
     spark: SparkSession, load_lines: DataFrame, table_root: str, *, n: int | None = None,
     size="1 hour", slide="5 minutes",
@@ -75,9 +97,15 @@ def apply_load(
     Updates ``counts`` always and ``leaderboard`` when ``n`` is given.
     """
     contributions_path = os.path.join(table_root, CONTRIBUTIONS)
-    _overwrite_partitions(
-        load_contributions(load_lines, size, slide), contributions_path, "window_day", "source_file"
-    )
+    new = load_contributions(load_lines, size, slide)
+    stale = _stale_partitions(spark, contributions_path, load_lines, new)
+    if stale:
+        placeholders = spark.createDataFrame(
+            [(day, source_file, None, None, 0) for day, source_file in stale],
+            "window_day long, source_file string, window_end_ms long, item_id long, cnt long",
+        )
+        new = new.unionByName(placeholders)
+    _overwrite_partitions(new, contributions_path, "window_day", "source_file")
     stored = spark.read.parquet(contributions_path)
     touched_days = load_lines.select("source_file").distinct().join(
         stored.select("window_day", "source_file"), "source_file"
@@ -101,11 +129,11 @@ def apply_load(
 
 def read_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored counts (window_end_ms, item_id, cnt)."""
-    return spark.read.parquet(os.path.join(table_root, COUNTS)).select("window_end_ms", "item_id", "cnt")
+    counts = spark.read.parquet(os.path.join(table_root, COUNTS))
+    return counts.where(F.col("window_end_ms").isNotNull()).select("window_end_ms", "item_id", "cnt")
 
 
 def read_leaderboard(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored leaderboard (window_end_ms, item_id, cnt, row_num)."""
-    return spark.read.parquet(os.path.join(table_root, LEADERBOARD)).select(
-        "window_end_ms", "item_id", "cnt", "row_num"
-    )
+    board = spark.read.parquet(os.path.join(table_root, LEADERBOARD))
+    return board.where(F.col("window_end_ms").isNotNull()).select("window_end_ms", "item_id", "cnt", "row_num")

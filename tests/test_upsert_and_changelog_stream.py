@@ -67,3 +67,16 @@ def test_changelog_stream_nets_to_the_ranking(spark):
     assert removals > 0
     expected = batch_ranking(spark, lines_df(spark, F1_LINES)).collect()
     assert +live == Counter(tuple(r) for r in expected)
+
+
+def test_a_file_delivered_again_with_less_content_drops_its_old_windows(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
+    two_days = ["1,101,1,pv,1704067200", "1,102,1,pv,1704240000"]
+    apply_load(spark, lines_df(spark, two_days, "a.csv"), root, n=5)
+    apply_load(spark, lines_df(spark, F1_LINES[:2], "b.csv"), root, n=5)
+    apply_load(spark, lines_df(spark, two_days[:1], "a.csv"), root, n=5)
+    expected = lines_df(spark, two_days[:1], "a.csv").unionByName(lines_df(spark, F1_LINES[:2], "b.csv"))
+    assert sorted(map(tuple, read_leaderboard(spark, root).collect())) == sorted(
+        map(tuple, batch_ranking(spark, expected).collect())
+    )
+    assert read_counts(spark, root).where(F.col("item_id") == 102).count() == 0
