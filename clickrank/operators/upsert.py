@@ -33,6 +33,7 @@ from clickrank.functions.behavior import PAGE_VIEW
 from clickrank.operators.ingest import behavior_events
 from clickrank.operators.ranking import top_n_per_window
 from clickrank.operators.window_counts import sliding_window_counts
+from clickrank.plans.sql_parts import behavior_parsed, ranked, sliding_counts
 
 MILLIS_PER_DAY = 86_400_000
 CONTRIBUTIONS = "contributions"
@@ -137,3 +138,18 @@ def read_leaderboard(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored leaderboard (window_end_ms, item_id, cnt, row_num)."""
     board = spark.read.parquet(os.path.join(table_root, LEADERBOARD))
     return board.where(F.col("window_end_ms").isNotNull()).select("window_end_ms", "item_id", "cnt", "row_num")
+
+
+# What the stored tables hold after every load, in plain SQL over the line table:
+# the counts and ranking of page views over distinct lines (a line is its
+# source_file and line_no).  The tests compare the stored tables with these.
+DISTINCT_LINES = "distinct_lines AS (SELECT DISTINCT source_file, line_no, value FROM behavior_lines),"
+
+STORED_COUNTS_SQL = f"""WITH {DISTINCT_LINES} {behavior_parsed("distinct_lines")},
+pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv')
+{sliding_counts("pv", "item_id")}"""
+
+STORED_LEADERBOARD_SQL = f"""WITH {DISTINCT_LINES} {behavior_parsed("distinct_lines")},
+pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv'),
+counts AS ({sliding_counts("pv", "item_id")})
+SELECT window_end_ms, item_id, cnt, row_num FROM ({ranked("counts", "item_id")})"""

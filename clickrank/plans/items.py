@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.behavior import PAGE_VIEW
+from clickrank.functions.durations import spark_interval
+from clickrank.functions.windows import SlidingWindows
 from clickrank.operators.ingest import behavior_events, behavior_rejects
 from clickrank.operators.ranking import net_changes, top_n_per_window
 from clickrank.operators.report import leaderboard, print_leaderboard
 from clickrank.operators.top_windows import top_n_window_counts
-from clickrank.functions.windows import SlidingWindows
 from clickrank.operators.window_counts import distinct_per_window, pane_counts, sliding_window_counts
-from clickrank.functions.durations import spark_interval
-from clickrank.plans.sql_parts import BEHAVIOR_PARSED, behavior_parsed, ranked, sliding_counts, window_ends
+from clickrank.plans.sql_parts import BEHAVIOR_PARSED, ranked, sliding_counts, window_ends
 from clickrank.sources.sinks import write_table
 from clickrank.sources.tables import behavior_lines
 from clickrank.sources.text import read_text_lines
@@ -374,19 +374,6 @@ counts AS ({sliding_counts("pv", "item_id", slide_s=3600, windows=24)})
 SELECT window_end_ms, item_id, cnt, row_num FROM ({ranked("counts", "item_id")})"""
 
 
-# Counts and ranking over distinct stored lines (a line is its source_file and line_no).
-DISTINCT_LINES = "distinct_lines AS (SELECT DISTINCT source_file, line_no, value FROM behavior_lines),"
-
-DISTINCT_ITEM_WINDOW_COUNTS_SQL = f"""WITH {DISTINCT_LINES} {behavior_parsed("distinct_lines")},
-pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv')
-{sliding_counts("pv", "item_id")}"""
-
-DISTINCT_HOT_ITEMS_SQL = f"""WITH {DISTINCT_LINES} {behavior_parsed("distinct_lines")},
-pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv'),
-counts AS ({sliding_counts("pv", "item_id")})
-SELECT window_end_ms, item_id, cnt, row_num FROM ({ranked("counts", "item_id")})"""
-
-
 # ---------------------------------------------------------------- traffic per hour
 
 
