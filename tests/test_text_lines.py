@@ -40,3 +40,22 @@ def test_ingest_behavior_files_reads_raw_text(spark):
         out.write("user_id,item_id,category_id,behavior,timestamp\n1,101,1,pv,1704067200\n2,102,1,buy,1704067260\n")
     rows = ingest_behavior_files(spark, folder, on_error="drop").orderBy("line_no").collect()
     assert [(r.line_no, r.item_id, r.behavior) for r in rows] == [(2, 101, "pv"), (3, 102, "buy")]
+
+
+def test_ingest_access_log_files_reads_raw_text(spark):
+    from clickrank.plans.pages import ingest_access_log_files
+
+    folder = tempfile.mkdtemp(prefix="text-")
+    with open(os.path.join(folder, "day.log"), "w", encoding="utf-8") as out:
+        # Log lines made up for the test.
+        out.write("\n10.0.0.1 - - 1/1/2024:0:0:3 +0000 GET /a\n10.0.0.2 u1 - 01/01/2024:00:00:04 +0800 POST /b\n")
+    rows = ingest_access_log_files(spark, folder, on_error="drop").orderBy("line_no").collect()
+    assert [(r.line_no, r.ip, r.method, r.url) for r in rows] == [(2, "10.0.0.1", "GET", "/a"), (3, "10.0.0.2", "POST", "/b")]
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from clickrank.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "hot_items")
+    main(["hot_items", sf0001, out], spark=spark)
+    assert spark.read.parquet(out).columns == ["window_end_ms", "item_id", "cnt", "row_num"]
