@@ -151,3 +151,14 @@ def test_report_prints_blocks_in_window_order(spark, capfd):
     assert len(headers) == 13
     assert headers == sorted(headers)
     assert headers[0].endswith("2024-01-01 00:05:00.0") and headers[-1].endswith("2024-01-01 01:05:00.0")
+
+
+def test_hot_items_plan_is_fully_partitioned(spark, sf0001):
+    from clickrank.plans import items
+
+    for job in (items.hot_items, items.hot_items_report, items.hot_items_changelog, items.hot_items_sql):
+        df = job(spark, sf0001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, job.__name__
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
