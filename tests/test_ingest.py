@@ -141,3 +141,23 @@ def test_ingest_and_quarantine_tables_are_written(spark, sf0001):
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == rejects.count()
     pages.access_log_rejects_table(spark, sf0001, os.path.join(out, "log_rejects"))
     assert spark.read.parquet(os.path.join(out, "log_rejects")).columns == ["source_file", "line_no", "value", "reason"]
+
+
+def test_access_log_fail_mode_stops_on_an_impossible_date(spark):
+    lines = lines_df(spark, [ACCEPTED_LOG[0], "10.0.0.1 - - 31/04/2024:00:00:03 +0000 GET /x"])
+    with pytest.raises(PySparkException):
+        access_log_events(lines).collect()
+    assert access_log_events(lines, "drop").count() == 1
+
+
+def test_topic_fail_mode_stops_on_a_missing_value(spark):
+    from clickrank.operators.ingest import behavior_topic_events
+    from clickrank.sources.tables import TOPIC_RECORD_SCHEMA
+
+    records = spark.createDataFrame(
+        [(None, b"1,101,1,pv,1704067200", "t", 0, 0, None, 0), (None, None, "t", 0, 1, None, 0)],
+        TOPIC_RECORD_SCHEMA,
+    )
+    with pytest.raises(PySparkException):
+        behavior_topic_events(records).collect()
+    assert behavior_topic_events(records, "drop").count() == 1

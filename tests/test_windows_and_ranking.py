@@ -162,3 +162,32 @@ def test_hot_items_plan_is_fully_partitioned(spark, sf0001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan, job.__name__
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_one_pass_changelog_with_a_cut_off_inside_a_pane(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from clickrank.plans import items
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    pq.write_table(
+        pa.table({
+            "value": F1_LINES,
+            "source_file": ["f"] * len(F1_LINES),
+            "line_no": list(range(1, len(F1_LINES) + 1)),
+        }),
+        os.path.join(folder, "behavior_lines.parquet"),
+    )
+    cutoff = dt.datetime(2024, 1, 1, 0, 2, 30, tzinfo=dt.timezone.utc)
+    got = sorted(map(tuple, items.hot_items_changelog(spark, folder, cutoff=cutoff).collect()))
+    before = [line for line in F1_LINES if int(line.rsplit(",", 1)[1]) < cutoff.timestamp()]
+    after = F.col("window_end_ms") > int(cutoff.timestamp() * 1000)
+    previous = top_n_per_window(f1_counts(spark, before).where(after), "item_id", 5)
+    current = top_n_per_window(f1_counts(spark).where(after), "item_id", 5)
+    expected = sorted(map(tuple, changelog(previous, current).collect()))
+    assert got == expected and len(got) > 0
