@@ -191,3 +191,12 @@ def test_one_pass_changelog_with_a_cut_off_inside_a_pane(spark):
     current = top_n_per_window(f1_counts(spark).where(after), "item_id", 5)
     expected = sorted(map(tuple, changelog(previous, current).collect()))
     assert got == expected and len(got) > 0
+
+
+def test_sql_rankings_plan_a_window_group_limit(spark, sf0001):
+    from clickrank.plans import items
+
+    for job in (items.hot_items_sql, items.hot_items_view_sql):
+        df = job(spark, sf0001)
+        df.write.format("noop").mode("overwrite").save()
+        assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString(), job.__name__
