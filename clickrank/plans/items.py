@@ -322,8 +322,15 @@ UNION ALL
 SELECT true AS is_add, * FROM (SELECT * FROM cur EXCEPT ALL SELECT * FROM prev)"""
 
 
-def hot_categories(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Every slide, the ``n`` categories with the most page views in the preceding window."""
+def hot_categories(spark: SparkSession, data_dir: str, n: int = TOP_N, prune_tail: bool = False) -> DataFrame:
+    """Every slide, the ``n`` categories with the most page views in the preceding window.
+
+    ``prune_tail`` as for ``hot_items``.
+    """
+    if prune_tail:
+        return top_n_window_counts(
+            valid_behavior_events(spark, data_dir), "category_id", n, where=is_page_view()
+        )
     return top_n_per_window(category_window_counts(spark, data_dir), "category_id", n)
 
 
@@ -333,8 +340,17 @@ counts AS ({sliding_counts("pv", "category_id")})
 SELECT window_end_ms, category_id, cnt, row_num FROM ({ranked("counts", "category_id")})"""
 
 
-def hot_items_per_category(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Every slide, the ``n`` most viewed items of each category (by each line's own category)."""
+def hot_items_per_category(
+    spark: SparkSession, data_dir: str, n: int = TOP_N, prune_tail: bool = False
+) -> DataFrame:
+    """Every slide, the ``n`` most viewed items of each category (by each line's own category).
+
+    ``prune_tail`` as for ``hot_items``, with the category as the group.
+    """
+    if prune_tail:
+        return top_n_window_counts(
+            valid_behavior_events(spark, data_dir), "item_id", n, groups="category_id", where=is_page_view()
+        )
     counts = sliding_window_counts(
         valid_behavior_events(spark, data_dir), ["category_id", "item_id"], size=SIZE, slide=SLIDE,
         where=is_page_view(),
