@@ -23,11 +23,11 @@ def strict_int(text: Column) -> Column:
 def floor_div(a: Column, b: int) -> Column:
     """``floor(a / b)`` as a bigint, for a long column and a positive constant.
 
-    Exact for negative values and for values beyond 2^53, unlike a double division.
+    Exact for every value of 64 bits, unlike a double division.
     """
     if b <= 0:
         raise ValueError("divisor must be positive")
-    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
+    return F.call_function("div", a, F.lit(b)) - F.when(a % F.lit(b) < 0, 1).otherwise(0)
 
 
 def ceil_div(a: Column, b: int) -> Column:

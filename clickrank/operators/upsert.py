@@ -2,50 +2,52 @@
 
 A stored table lives in a folder with three Parquet tables:
 
-- ``contributions``: the window counts of each source file's distinct lines,
-  partitioned by window day and source file.  A load overwrites exactly the
-  partitions of the files it carries, so delivering a load again leaves
-  everything unchanged, and a line (source_file, line_no) counts once.
+- ``views``: the page views of every load, partitioned by day.  A load is only
+  ever added.  A line is known by source_file and line_no and counts once,
+  however files are split over loads and however often they are delivered.
+  Lines without a number can't be told apart and count each time.
 - ``counts``: one row per (window_end_ms, item_id) with the count over all
   delivered lines, partitioned by window day.
 - ``leaderboard``: one row per (window_end_ms, row_num), the top N items of
   every window, partitioned by window day.
 
-After a load only the window days it touched are recomputed: they are read
-back from ``contributions`` through a semi-join on the partition column, so
-Spark prunes every other day, and written with dynamic partition overwrite,
-which replaces changed rows and deletes ranks that vanished.  If a file comes
-again with content that no longer reaches a window day, that day's old
-partition for the file is overwritten with a zero-count placeholder row
-(nothing is deleted); placeholders carry no window and are skipped when the
-tables are read.  Loads of one table must be applied one at a time.
+After a load only the window days it touches are worked out again, from the
+page views of the days that reach into them.  They are written with dynamic
+partition overwrite, so a load that failed half-way can be applied again.
+Loads of one table must be applied one at a time.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.behavior import PAGE_VIEW
+from clickrank.functions.durations import to_micros
+from clickrank.functions.numbers import floor_div
 from clickrank.operators.ingest import behavior_events
 from clickrank.operators.ranking import top_n_per_window
 from clickrank.operators.window_counts import sliding_window_counts
 from clickrank.plans.sql_parts import behavior_parsed, ranked, sliding_counts
 
 MILLIS_PER_DAY = 86_400_000
-CONTRIBUTIONS = "contributions"
+MICROS_PER_DAY = 1_000 * MILLIS_PER_DAY
+VIEWS = "views"
 COUNTS = "counts"
 LEADERBOARD = "leaderboard"
+# Partition columns are part of the schemas, so Spark never guesses their types.
+VIEW_SCHEMA = "source_file string, line_no bigint, item_id bigint, ts timestamp, day bigint"
+COUNT_SCHEMA = "window_end_ms bigint, item_id bigint, cnt bigint, window_day bigint"
+LEADERBOARD_SCHEMA = "window_end_ms bigint, row_num bigint, item_id bigint, cnt bigint, window_day bigint"
 
 
-def _window_day(col: str = "window_end_ms"):
-    return F.call_function("div", F.col(col) - F.pmod(F.col(col), F.lit(MILLIS_PER_DAY)), F.lit(MILLIS_PER_DAY))
+def window_day(column: str = "window_end_ms") -> Column:
+    return floor_div(F.col(column), MILLIS_PER_DAY)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -54,90 +56,60 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def load_contributions(load_lines: DataFrame, size="1 hour", slide="5 minutes") -> DataFrame:
-    """Page-view window counts per source file of one load of behaviour lines.
+def page_views(load_lines: DataFrame) -> DataFrame:
+    """The page views among one load's lines: (source_file, line_no, item_id, ts)."""
+    views = behavior_events(load_lines, on_error="drop").where(F.col("behavior") == PAGE_VIEW)
+    return views.select("source_file", "line_no", "item_id", "ts")
 
-    Rows (window_day, source_file, window_end_ms, item_id, cnt); a line that
-    appears more than once in the load (same source_file and line_no) counts once.
-    """
-    distinct_lines = load_lines.dropDuplicates(["source_file", "line_no"])
-    events = behavior_events(distinct_lines, on_error="drop")
-    counts = sliding_window_counts(
-        events, ["source_file", "item_id"], size=size, slide=slide,
-        where=F.col("behavior") == PAGE_VIEW,
-    )
-    return counts.select(
-        _window_day().alias("window_day"), "source_file", "window_end_ms", "item_id", "cnt"
-    )
 
-
-def _stale_partitions(
-    spark: SparkSession, contributions_path: str, load_lines: DataFrame, new: DataFrame
-) -> list[tuple[int, str]]:
-    """(window_day, source_file) partitions stored for this load's files that it no longer fills.
-
-    Only partition keys of the load's own files come to the driver: at most
-    one per file and window day.
-    """
-    try:
-        stored = spark.read.parquet(contributions_path)
-    except AnalysisException:
-        return []
-    files = load_lines.select("source_file").distinct()
-    old = stored.select("window_day", "source_file").distinct().join(files, "source_file")
-    kept = new.select("window_day", "source_file").distinct()
-    return [tuple(r) for r in old.join(kept, ["window_day", "source_file"], "left_anti").collect()]
+def _distinct_lines(views: DataFrame) -> DataFrame:
+    numbered = F.col("line_no").isNotNull()
+    return views.where(numbered).dropDuplicates(["source_file", "line_no"]).unionByName(views.where(~numbered))
 
 
 def apply_load(
     spark: SparkSession, load_lines: DataFrame, table_root: str, *, n: int | None = None,
     size="1 hour", slide="5 minutes",
 ) -> None:
-    """Merge one load of behaviour lines into the stored tables under ``table_root``.
+    """Merge one load of lines into the stored tables under ``table_root``.
 
     Updates ``counts`` always and ``leaderboard`` when ``n`` is given.
     """
-    contributions_path = os.path.join(table_root, CONTRIBUTIONS)
-    new = load_contributions(load_lines, size, slide)
-    stale = _stale_partitions(spark, contributions_path, load_lines, new)
-    if stale:
-        placeholders = spark.createDataFrame(
-            [(day, source_file, None, None, 0) for day, source_file in stale],
-            "window_day long, source_file string, window_end_ms long, item_id long, cnt long",
-        )
-        new = new.unionByName(placeholders)
-    _overwrite_partitions(new, contributions_path, "window_day", "source_file")
-    stored = spark.read.parquet(contributions_path)
-    touched_days = load_lines.select("source_file").distinct().join(
-        stored.select("window_day", "source_file"), "source_file"
-    ).select("window_day").distinct()
-    affected = stored.join(touched_days, "window_day", "left_semi")
-    counts = affected.groupBy("window_day", "window_end_ms", "item_id").agg(
-        F.sum("cnt").cast("bigint").alias("cnt")
+    views_path, counts_path = os.path.join(table_root, VIEWS), os.path.join(table_root, COUNTS)
+    day = floor_div(F.unix_micros("ts"), MICROS_PER_DAY)
+    load = page_views(load_lines).withColumn("day", day)
+    load.write.mode("append").partitionBy("day").parquet(views_path)
+
+    # A view lies in windows that end on its own day or up to a window's length later,
+    # and those hold views from as many days before.
+    reach = -(-to_micros(size) // MICROS_PER_DAY)
+    touched = load.select("day").distinct().select(
+        F.explode(F.sequence(F.col("day"), F.col("day") + reach)).alias("window_day")
+    ).distinct()
+    needed = touched.select(
+        F.explode(F.sequence(F.col("window_day") - reach, F.col("window_day"))).alias("day")
+    ).distinct()
+    stored = spark.read.schema(VIEW_SCHEMA).parquet(views_path).join(needed, "day", "left_semi")
+    counts = sliding_window_counts(_distinct_lines(stored), "item_id", size=size, slide=slide)
+    overwrite_partitions(
+        counts.withColumn("window_day", window_day()).join(touched, "window_day", "left_semi"), counts_path, "window_day"
     )
-    counts_path = os.path.join(table_root, COUNTS)
-    _overwrite_partitions(counts, counts_path, "window_day")
     if n is not None:
-        ranked = top_n_per_window(
-            spark.read.parquet(counts_path).join(touched_days, "window_day", "left_semi"), "item_id", n
-        )
-        _overwrite_partitions(
-            ranked.select("window_day", "window_end_ms", "row_num", "item_id", "cnt"),
-            os.path.join(table_root, LEADERBOARD),
-            "window_day",
-        )
+        changed = spark.read.schema(COUNT_SCHEMA).parquet(counts_path).join(touched, "window_day", "left_semi")
+        ranking = top_n_per_window(changed, "item_id", n).withColumn("window_day", window_day())
+        overwrite_partitions(ranking, os.path.join(table_root, LEADERBOARD), "window_day")
 
 
 def read_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored counts (window_end_ms, item_id, cnt)."""
-    counts = spark.read.parquet(os.path.join(table_root, COUNTS))
-    return counts.where(F.col("window_end_ms").isNotNull()).select("window_end_ms", "item_id", "cnt")
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(os.path.join(table_root, COUNTS))
+    return counts.select("window_end_ms", "item_id", "cnt")
 
 
 def read_leaderboard(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored leaderboard (window_end_ms, item_id, cnt, row_num)."""
-    board = spark.read.parquet(os.path.join(table_root, LEADERBOARD))
-    return board.where(F.col("window_end_ms").isNotNull()).select("window_end_ms", "item_id", "cnt", "row_num")
+    board = spark.read.schema(LEADERBOARD_SCHEMA).parquet(os.path.join(table_root, LEADERBOARD))
+    return board.select("window_end_ms", "item_id", "cnt", "row_num")
 
 
 # What the stored tables hold after every load, in plain SQL over the line table:

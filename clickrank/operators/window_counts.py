@@ -3,8 +3,8 @@
 Plan: count per (pane, key) with a map-side partial aggregate, spread each
 pane count to the windows holding that pane, then sum per (window, key).  The
 first aggregate shrinks hot keys to one row per pane before anything is
-fanned out, and grouping on (window, key) spreads even a very hot key over all
-windows, so no single task has to take a third of the rows.
+fanned out.  Pane counts are dealt out by key before they are spread, so the
+copies for each window are made and summed in place and never cross the network.
 
 The two halves are separate functions so that jobs needing several window
 counts over the same events (for example before and after a cut-off) can
@@ -50,7 +50,7 @@ def pane_counts(
 def spread_to_windows(panes: DataFrame, keys: str | Sequence[str], geometry: SlidingWindows) -> DataFrame:
     """Rows ``(window_end_ms, *keys, cnt)`` from pane counts; other pane columns are summed over."""
     keys = _as_list(keys)
-    spread = panes.select(
+    spread = panes.repartition(*keys).select(
         F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms"), *keys, "pane_cnt"
     )
     return spread.groupBy("window_end_ms", *keys).agg(F.sum("pane_cnt").cast("bigint").alias("cnt"))

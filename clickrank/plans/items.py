@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.behavior import PAGE_VIEW
-from clickrank.functions.durations import spark_interval
 from clickrank.functions.windows import SlidingWindows
 from clickrank.operators.ingest import behavior_events, behavior_rejects
 from clickrank.operators.ranking import net_changes, top_n_per_window
@@ -136,27 +135,40 @@ pv AS (SELECT * FROM behavior_valid WHERE behavior = 'pv')
 
 
 # The per-item sliding-window counts as one Spark SQL statement over a named view.
+# Page views are counted per pane first; the pane counts are dealt out by item and
+# then spread to the windows that hold their pane.
 ITEM_WINDOW_COUNTS_STATEMENT = """
-SELECT unix_millis(w.end) AS window_end_ms, item_id, count(*) AS cnt
+SELECT window_end_ms, item_id, CAST(sum(pane_cnt) AS BIGINT) AS cnt
 FROM (
-  SELECT item_id, window(ts, '{size}', '{slide}') AS w
-  FROM {view}
-  WHERE behavior = 'pv'
+  SELECT /*+ REPARTITION(item_id) */ item_id, pane, count(*) AS pane_cnt
+  FROM (
+    SELECT item_id, unix_micros(ts) div {pane_us} - if(unix_micros(ts) % {pane_us} < 0, 1, 0) AS pane
+    FROM {view}
+    WHERE behavior = 'pv'
+  )
+  GROUP BY item_id, pane
 )
-GROUP BY w, item_id
+LATERAL VIEW explode(sequence((pane + 1) * {pane_ms}, (pane + {panes}) * {pane_ms}, {pane_ms})) AS window_end_ms
+WHERE pmod(window_end_ms, {slide_ms}) = {end_offset_ms}
+GROUP BY window_end_ms, item_id
 """
 
 
+def item_window_counts_statement(view: str, size=SIZE, slide=SLIDE) -> str:
+    geometry = SlidingWindows.of(size, slide)
+    pane_ms, slide_ms, size_ms = (us // 1000 for us in (geometry.pane_us, geometry.slide_us, geometry.size_us))
+    return ITEM_WINDOW_COUNTS_STATEMENT.format(
+        view=view, pane_us=geometry.pane_us, pane_ms=f"{pane_ms}L", panes=size_ms // pane_ms,
+        slide_ms=slide_ms, end_offset_ms=size_ms % slide_ms,
+    )
+
+
 def item_window_counts_sql(
     spark: SparkSession, data_dir: str, view: str = "behavior_events", size=SIZE, slide=SLIDE
 ) -> DataFrame:
     """The per-item window counts asked in SQL over the typed events registered as ``view``."""
     valid_behavior_events(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(
-        ITEM_WINDOW_COUNTS_STATEMENT.format(
-            view=view, size=spark_interval(size), slide=spark_interval(slide)
-        )
-    )
+    return spark.sql(item_window_counts_statement(view, size, slide))
 
 
 # ---------------------------------------------------------------- rankings
@@ -185,7 +197,7 @@ counts AS ({sliding_counts("pv", "item_id")})
 SELECT window_end_ms, item_id, cnt, row_num FROM ({ranked("counts", "item_id")})"""
 
 
-# Ranking of a registered view of window counts by a row-number query.
+# Ranking of window counts, a registered view or a subquery, by a row-number query.
 RANK_COUNTS_STATEMENT = """
 SELECT window_end_ms, item_id, cnt, CAST(row_num AS BIGINT) AS row_num
 FROM (
@@ -205,37 +217,14 @@ def hot_items_view_sql(
     return spark.sql(RANK_COUNTS_STATEMENT.format(view=view, n=int(n)))
 
 
-# Filter, count and rank in one Spark SQL statement over a view of typed events.
-HOT_ITEMS_STATEMENT = """
-SELECT window_end_ms, item_id, cnt, CAST(row_num AS BIGINT) AS row_num
-FROM (
-  SELECT window_end_ms, item_id, cnt,
-         row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num
-  FROM (
-    SELECT unix_millis(w.end) AS window_end_ms, item_id, count(item_id) AS cnt
-    FROM (
-      SELECT item_id, window(ts, '{size}', '{slide}') AS w
-      FROM {view}
-      WHERE behavior = 'pv'
-    )
-    GROUP BY item_id, w
-  )
-)
-WHERE row_num <= {n}
-"""
-
-
 def hot_items_sql(
     spark: SparkSession, data_dir: str, view: str = "behavior_events", n: int = TOP_N,
     size=SIZE, slide=SLIDE,
 ) -> DataFrame:
     """Hot items answered by one SQL statement over the typed events registered as ``view``."""
     valid_behavior_events(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(
-        HOT_ITEMS_STATEMENT.format(
-            view=view, n=int(n), size=spark_interval(size), slide=spark_interval(slide)
-        )
-    )
+    counts = f"({item_window_counts_statement(view, size, slide)})"
+    return spark.sql(RANK_COUNTS_STATEMENT.format(view=counts, n=int(n)))
 
 
 def hot_items_report(
@@ -291,7 +280,7 @@ def hot_items_changelog(
         "before", F.col("ts") < F.timestamp_millis(F.lit(cutoff_ms))
     )
     panes = pane_counts(events, ["item_id", "before"], geometry, where=is_page_view())
-    spread = panes.select(
+    spread = panes.repartition("item_id").select(
         F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms"), "item_id", "before", "pane_cnt"
     ).where(F.col("window_end_ms") > cutoff_ms)
     both = spread.groupBy("window_end_ms", "item_id").agg(

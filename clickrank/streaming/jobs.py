@@ -127,10 +127,10 @@ def access_log_stream_ingest(
 
 def page_window_counts_stream(
     lines: DataFrame, output: str, checkpoint: str, *, delay: str = ACCESS_LOG_DELAY,
-    trigger: dict | None = None, state_partitions: int | None = None,
+    on_error: str = "drop", trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append (window_end_ms, url, cnt) GET counts, tolerating ``delay`` of disorder."""
-    requests = access_log_events(lines, on_error="drop")
+    requests = access_log_events(lines, on_error=on_error)
     return write_append(
         _get_counts(requests, delay), output, checkpoint, trigger,
         state_partitions=state_partitions,
@@ -139,10 +139,10 @@ def page_window_counts_stream(
 
 def hot_pages_stream(
     lines: DataFrame, output: str, checkpoint: str, *, n: int = TOP_N, delay: str = ACCESS_LOG_DELAY,
-    trigger: dict | None = None, state_partitions: int | None = None,
+    on_error: str = "drop", trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed window's top ``n`` URLs (window_end_ms, url, cnt, row_num)."""
-    requests = access_log_events(lines, on_error="drop")
+    requests = access_log_events(lines, on_error=on_error)
     return write_per_batch(
         _get_counts(requests, delay), top_n_per_batch("url", n), output, checkpoint, trigger,
         state_partitions=state_partitions,

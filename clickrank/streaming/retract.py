@@ -1,12 +1,12 @@
 """The SQL hot-items ranking delivered as a changelog of additions and removals.
 
 Each micro-batch of arriving behaviour files changes the ranking of the
-windows its page views fall in.  The job stores every file's window counts
-(tagged with the micro-batch that brought it) and, per micro-batch, ranks
-the touched window days twice with the same SQL statement: over files of
-earlier micro-batches, and over those plus the new ones.  The difference is
-written as (is_add, window_end_ms, item_id, cnt, row_num) rows under the
-micro-batch id.
+windows its page views fall in.  The job stores every micro-batch's window
+counts in a folder of its own and ranks the touched window days twice with the
+same SQL statement: over earlier micro-batches, and over those plus the new
+one.  The difference is written as (is_add, window_end_ms, item_id, cnt,
+row_num) rows under the micro-batch id.  A file may thus arrive in parts, and
+its lines need no numbers.
 
 Both rankings are recomputed from the stored counts, never from a mutable
 result table, so a micro-batch replayed after a failure writes the same
@@ -23,24 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank.operators.ranking import changelog
-from clickrank.operators.upsert import CONTRIBUTIONS, load_contributions
+from clickrank.operators.upsert import page_views, window_day
+from clickrank.operators.window_counts import sliding_window_counts
+from clickrank.plans.items import RANK_COUNTS_STATEMENT
 from clickrank.streaming.windowed import BATCH_ID_COLUMN
 
-# Rank a registered view of window counts: count descending, then item ascending.
-RANK_VIEW_STATEMENT = """
-SELECT window_end_ms, item_id, cnt, CAST(row_num AS BIGINT) AS row_num
-FROM (
-  SELECT window_end_ms, item_id, cnt,
-         row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num
-  FROM {view}
-)
-WHERE row_num <= {n}
-"""
+CONTRIBUTION_SCHEMA = f"window_end_ms bigint, item_id bigint, cnt bigint, {BATCH_ID_COLUMN} bigint, window_day bigint"
 
 
 def _ranking(counts: DataFrame, view: str, n: int) -> DataFrame:
     counts.createOrReplaceTempView(view)
-    return counts.sparkSession.sql(RANK_VIEW_STATEMENT.format(view=view, n=int(n)))
+    return counts.sparkSession.sql(RANK_COUNTS_STATEMENT.format(view=view, n=int(n)))
 
 
 def hot_items_changelog_stream(
@@ -48,18 +41,14 @@ def hot_items_changelog_stream(
     size="1 hour", slide="5 minutes", trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the changelog job over a stream of behaviour line files."""
-    contributions_path = os.path.join(table_root, CONTRIBUTIONS)
+    contributions_path = os.path.join(table_root, "contributions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = load_contributions(batch, size, slide).withColumn(BATCH_ID_COLUMN, F.lit(batch_id))
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_day", "source_file")
-            .parquet(contributions_path)
-        )
-        stored = spark.read.parquet(contributions_path)
+        new = sliding_window_counts(page_views(batch), "item_id", size=size, slide=slide)
+        own_path = os.path.join(contributions_path, f"{BATCH_ID_COLUMN}={batch_id}")
+        new.withColumn("window_day", window_day()).write.mode("overwrite").partitionBy("window_day").parquet(own_path)
+        stored = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contributions_path)
         days = stored.where(F.col(BATCH_ID_COLUMN) == batch_id).select("window_day").distinct()
         touched = stored.join(days, "window_day", "left_semi")
 
@@ -70,8 +59,8 @@ def hot_items_changelog_stream(
                 .agg(F.sum("cnt").cast("bigint").alias("cnt"))
             )
 
-        before = _ranking(counts(batch_id - 1), f"ranking_before_{batch_id}", n)
-        after = _ranking(counts(batch_id), f"ranking_after_{batch_id}", n)
+        before = _ranking(counts(batch_id - 1), "ranking_before", n)
+        after = _ranking(counts(batch_id), "ranking_after", n)
         changes = changelog(before, after)
         changes.write.mode("overwrite").parquet(f"{output}/{BATCH_ID_COLUMN}={batch_id}")
 

@@ -46,7 +46,7 @@ def replay(batches: list[list[str]]) -> str:
 
 def run(spark, job, folder, **kwargs):
     out = tempfile.mkdtemp(prefix="out-")
-    query = job(line_file_stream(spark, folder), os.path.join(out, "data"), os.path.join(out, "ckpt"), **kwargs)
+    query = job(line_file_stream(spark, folder, 1), os.path.join(out, "data"), os.path.join(out, "ckpt"), **kwargs)
     query.awaitTermination()
     assert query.exception() is None
     return os.path.join(out, "data")
@@ -106,11 +106,11 @@ def test_restart_from_checkpoint_reads_each_file_once(spark):
     folder = replay(files[:1])
     out = tempfile.mkdtemp(prefix="out-")
     data, ckpt = os.path.join(out, "data"), os.path.join(out, "ckpt")
-    jobs.hot_items_stream(line_file_stream(spark, folder), data, ckpt).awaitTermination()
+    jobs.hot_items_stream(line_file_stream(spark, folder, 1), data, ckpt).awaitTermination()
     later = replay(files)
     for name in sorted(os.listdir(later))[1:]:
         os.replace(os.path.join(later, name), os.path.join(folder, name))
-    jobs.hot_items_stream(line_file_stream(spark, folder), data, ckpt).awaitTermination()
+    jobs.hot_items_stream(line_file_stream(spark, folder, 1), data, ckpt).awaitTermination()
     resumed = read(spark, data).collect()
     assert sorted(map(tuple, resumed)) == sorted(map(tuple, once))
     assert len(resumed) == 61
@@ -119,7 +119,7 @@ def test_restart_from_checkpoint_reads_each_file_once(spark):
 def test_console_stream_prints_rows(spark, capfd):
     from clickrank.streaming.windowed import to_console_stream
 
-    stream = line_file_stream(spark, replay([["a,b"], ["c"]]))
+    stream = line_file_stream(spark, replay([["a,b"], ["c"]]), 1)
     query = to_console_stream(stream, tempfile.mkdtemp(prefix="console-"))
     query.awaitTermination()
     assert query.exception() is None
@@ -155,7 +155,7 @@ def test_topic_report_prints_one_block_per_closed_window(spark, capfd):
 
     out = tempfile.mkdtemp(prefix="out-")
     query = jobs.hot_items_topic_report(
-        topic_record_stream(spark, topic_replay([F1_LINES, [END]])),
+        topic_record_stream(spark, topic_replay([F1_LINES, [END]]), 1),
         os.path.join(out, "data"), os.path.join(out, "ckpt"), print_blocks=True,
     )
     query.awaitTermination()

@@ -50,7 +50,7 @@ def test_changelog_stream_nets_to_the_ranking(spark):
     files = [F1_LINES[:4], F1_LINES[4:8], F1_LINES[8:]]
     out = tempfile.mkdtemp(prefix="changes-")
     query = hot_items_changelog_stream(
-        line_file_stream(spark, replay(files)), os.path.join(out, "table"), os.path.join(out, "data"),
+        line_file_stream(spark, replay(files), 1), os.path.join(out, "table"), os.path.join(out, "data"),
         os.path.join(out, "ckpt"),
     )
     query.awaitTermination()
@@ -69,14 +69,38 @@ def test_changelog_stream_nets_to_the_ranking(spark):
     assert +live == Counter(tuple(r) for r in expected)
 
 
-def test_a_file_delivered_again_with_less_content_drops_its_old_windows(spark):
+def counts_of(spark, root):
+    return {(r.item_id, r.window_end_ms): r.cnt for r in read_counts(spark, root).collect()}
+
+
+def test_a_file_split_over_loads_keeps_all_its_lines(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
-    two_days = ["1,101,1,pv,1704067200", "1,102,1,pv,1704240000"]
-    apply_load(spark, lines_df(spark, two_days, "a.csv"), root, n=5)
-    apply_load(spark, lines_df(spark, F1_LINES[:2], "b.csv"), root, n=5)
-    apply_load(spark, lines_df(spark, two_days[:1], "a.csv"), root, n=5)
-    expected = lines_df(spark, two_days[:1], "a.csv").unionByName(lines_df(spark, F1_LINES[:2], "b.csv"))
-    assert sorted(map(tuple, read_leaderboard(spark, root).collect())) == sorted(
-        map(tuple, batch_ranking(spark, expected).collect())
-    )
-    assert read_counts(spark, root).where(F.col("item_id") == 102).count() == 0
+    lines = lines_df(spark, ["1,101,1,pv,1704067200", "1,101,1,pv,1704067201", "1,102,1,pv,1704240000"], "007")
+    apply_load(spark, lines.where("line_no <= 2"), root, n=5)
+    apply_load(spark, lines.where("line_no > 2"), root, n=5)
+    apply_load(spark, lines.where("line_no = 1"), root, n=5)
+    apply_load(spark, lines_df(spark, ["2,101,1,pv,1704067202"], "b.csv"), root, n=5)
+    counts = counts_of(spark, root)
+    assert len(counts) == 24
+    assert {cnt for (item, _), cnt in counts.items() if item == 101} == {3}
+    assert {cnt for (item, _), cnt in counts.items() if item == 102} == {1}
+
+
+def test_lines_without_numbers_all_count(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
+    lines = lines_df(spark, ["1,101,1,pv,1704067200"] * 4, "a.csv").withColumn("line_no", F.lit(None).cast("bigint"))
+    apply_load(spark, lines, root)
+    assert sum(counts_of(spark, root).values()) == 48
+
+
+def test_changelog_of_a_file_that_arrives_in_parts(spark):
+    same_file = [["1,101,1,pv,1704067200"] * 2, ["1,101,1,pv,1704067201"] * 2]
+    out = tempfile.mkdtemp(prefix="changes-")
+    lines = line_file_stream(spark, replay(same_file), 1).withColumn("source_file", F.lit("a.csv"))
+    hot_items_changelog_stream(
+        lines, os.path.join(out, "table"), os.path.join(out, "data"), os.path.join(out, "ckpt")
+    ).awaitTermination()
+    net = Counter()
+    for r in read_changelog(spark, os.path.join(out, "data")).collect():
+        net[tuple(r)[2:]] += 1 if r.is_add else -1
+    assert +net == {(101, 4, 1): 12}
