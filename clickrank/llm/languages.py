@@ -23,6 +23,7 @@ from clickrank.llm.word_hashes import find_words
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 CHUNK_TEXTS = 500
+BATCH_TEXTS = 3000  # advance side by side on their best paths
 # First bytes of UTF-8 sequences, by the script of most characters they begin.
 SCRIPTS = {
     "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)],
@@ -140,7 +141,7 @@ def _has_letters(text: str) -> bool:
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, ``text``, by language, score and spans."""
     names = np.array([*model.languages, UNDETERMINED], object)
-    for batch in batches:
+    for batch in (part.slice(at, BATCH_TEXTS) for part in batches for at in range(0, part.num_rows, BATCH_TEXTS)):
         texts, scores, weights, counts = batch.columns[-1], [], [], []
         for at in range(0, len(texts), CHUNK_TEXTS):
             found = find_words(texts.slice(at, CHUNK_TEXTS))

@@ -40,8 +40,8 @@ relationships friendship township nations fashion stationery interest letters re
 """
 # Each name is learned with these, so that they tell nothing by themselves.
 ADDRESS_FORMS = (
-    "http://{}.example.com/en/1", "https://www.{}.example.net/fr/2.html", "http://m.{}.example.org/de/3/", "https://blog.{}.example.com/es/4",
-    "http://{}.example.net/", "https://{}.example.org/en/5?page=2", "http://www.{}.example.com/de/6#top", "https://{}.example.net/en/7",
+    "http://{}.example.com/en/1", "https://www.{}.example.net/fr/2.html", "http://m.{}.example.org/de/3/", "https://blog.{}.test/es/4",
+    "http://{}.test/", "https://{}.example/en/5?page=2", "http://www.{}.example/de/6#top", "https://{}.invalid/en/7", "http://shop.{}.invalid/8",
 )
 
 
