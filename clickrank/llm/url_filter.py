@@ -20,8 +20,11 @@ from clickrank.llm.benchmark_overlap import lower_ascii
 
 HOST_AND_PATH = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 SEQUENCE_LENGTHS = (3, 4, 5)
-BUCKETS = 1 << 15
+BUCKETS = 1 << 18
 MOST_LABELLED = 10_000
+# Most addresses are fine, so one of which nothing is known should pass.
+ALLOWED_WEIGHT = 2.0
+REGULARISATION = 0.0001
 
 # Host names made up for training.  Blocked: gambling, pill shops, adult sites,
 # advertising and tracking servers, link farms.
@@ -29,7 +32,7 @@ BLOCKED_NAMES = """
 online-casino royalcasino casino-bonus casino vegas-casino megawin win-cash poker-win big-win winbig bestbets sports-bets
 bets free-bet freebets24 free-spins slots jackpot cheap-meds pills pills-online dietpills cheappharma buy-pills cheap-viagra
 cheap-loans adult adult-videos adultchat x-adult xxx-adult hot-xxx ads ads-server ad-track trackads click-track popads
-tracker-ads spam spam-links linkfarm link-farm seo-spam spamfarm spam-blog farm-links
+tracker-ads ads-click adserver my-ads trackers track-pixel cheap-pharmacy pill-shop pills24 spam spam-links linkfarm link-farm seo-spam spamfarm spam-blog farm-links
 """
 ALLOWED_NAMES = """
 citylibrary gardening weather museum riverside bakery history-notes university cycling astronomy theatre health recipes school
@@ -40,8 +43,8 @@ relationships friendship township nations fashion stationery interest letters re
 """
 # Each name is learned with these, so that they tell nothing by themselves.
 ADDRESS_FORMS = (
-    "http://{}.example.com/en/1", "https://www.{}.example.net/fr/2.html", "http://m.{}.example.org/de/3/", "https://blog.{}.test/es/4",
-    "http://{}.test/", "https://{}.example/en/5?page=2", "http://www.{}.example/de/6#top", "https://{}.invalid/en/7", "http://shop.{}.invalid/8",
+    "http://{}.example.com/en/1", "https://www.{}.example.net/fr/2.html", "http://m.{}.example.org/de/3/", "https://blog.{}.example.com/es/4",
+    "http://{}.example.net/", "https://{}.example.org/en/5?page=2", "http://www.{}.example.com/de/6#top", "https://{}.example.net/en/7",
 )
 
 
@@ -103,8 +106,9 @@ def learn_url_filter(labelled: DataFrame, *, most_rows: int = MOST_LABELLED) ->
     """Fit on rows ``(url, label)``; of a larger table, ``most_rows`` of them by hash."""
     host, path = host_and_path(F.col("url"))
     rows = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(most_rows)
-    features = _with_features(rows.select("label", host.alias("host"), path.alias("path")))
-    return LogisticRegression(regParam=0.001, maxIter=30, standardization=False).fit(features)
+    weight = F.when(F.col("label") == 0, ALLOWED_WEIGHT).otherwise(1.0)
+    features = _with_features(rows.select("label", weight.alias("weight"), host.alias("host"), path.alias("path")))
+    return LogisticRegression(regParam=REGULARISATION, maxIter=50, standardization=False, weightCol="weight").fit(features)
 
 
 def judge_urls(

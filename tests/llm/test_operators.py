@@ -191,7 +191,7 @@ def test_recurring_lines(spark, none):
 
 def test_url_verdicts(spark):
     # The last two hosts are not in the training table.
-    urls = ["HTTP://A.Example.NET/en/1?x", "http://a.example.net", "x://example.com/de/", None, "no address", "http://lucky-casino-bets.test/en", "http://gardening-weather.test/en"]
+    urls = ["HTTP://A.Example.NET/en/1?x", "http://a.example.net", "x://example.com/de/", None, "no address", "http://casino-bets-online.example.com/en", "http://gardening-weather.example.com/en"]
     model = learn_url_filter(labelled_urls(spark))
     found = by_id(judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), model, queries.URL_RULES))
     assert (found[0].host, found[0].path, found[0].rule, found[0].verdict) == ("a.example.net", "/en/1", "example.net/en/", "allow")
