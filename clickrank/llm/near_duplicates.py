@@ -16,9 +16,14 @@ Steps:
    most of the others, so they are the least edited.  The number of candidates
    thus grows with the bucket, not with its square.
 3. Candidates are confirmed on the full sets, and links joined to components.
+4. A large bucket whose members are still in several components may hold links
+   that its central members don't show.  A prefix-filtered set join finds them:
+   similar sets share one of their rarest shingles.  It pairs only members of
+   different components, so it loses no link that matters, and thousands of
+   edits of one text aren't held against each other.
 
-With 8 keys of 3 hashes each, a pair at similarity 0.85 shares a table with
-probability 0.999.
+With 10 keys of 3 hashes each, a pair at similarity 0.85 shares a table with
+probability 0.9998.
 """
 
 from __future__ import annotations
@@ -38,6 +43,9 @@ from clickrank.llm.word_hashes import Words, hash_shingles, hash_words, mix
 SMALL_BUCKET = 12
 CENTRAL_MEMBERS = 4
 CHUNK_TEXTS = 2000
+# Shingles are ordered by how often their slot is hit.  Any order gives the same
+# links; slots shared by chance only make for more candidates.
+FREQUENCY_SLOTS = 2**22
 CROSS = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -45,7 +53,7 @@ CROSS = np.uint64(0x5851F42D4C957F2D)
 class TensoredTables:
     """``tables`` short keys in each of two collections, each of ``hashes`` MinHash values."""
 
-    tables: int = 8
+    tables: int = 10
     hashes: int = 3
 
     def short_keys(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -107,16 +115,54 @@ def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int
             yield part.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _candidates(classes: DataFrame, tables: TensoredTables) -> DataFrame:
-    """Pairs ``(a, b)`` of class ids with a < b that share a table key, each once."""
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, CHUNK_TEXTS):
+            shingles = hash_shingles(hash_words(batch.slice(at, CHUNK_TEXTS).column("text")), shingle_words)
+            slots, hits = np.unique(_slots(shingles.hashes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(hits)], ["slot", "hits"])
+
+
+def _rarest_shingles(
+    batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int, frequency: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each text, its rarest shingles: so many that every similar enough set has one of them among its own."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, CHUNK_TEXTS):
+            part = batch.slice(at, CHUNK_TEXTS)
+            sizes, set_ids, sets = _set_ids(hash_shingles(hash_words(part.column("text")), shingle_words))
+            own = np.flatnonzero(set_ids == part.column("set_id").to_numpy())
+            rarest = [
+                sets[i][np.argsort(frequency[_slots(sets[i])], kind="stable")[: sizes[i] + 1 + (-percent * sizes[i] // 100)]]
+                for i in own
+            ]
+            lengths = [len(x) for x in rarest]
+            rows = part.select(["set_id", "component", "members"]).take(pa.array(np.repeat(own, lengths)))
+            places = np.concatenate([np.arange(n) for n in lengths]) if lengths else np.zeros(0, np.int64)
+            shingles = np.concatenate(rarest).view(np.int64) if lengths else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(np.repeat(sizes[own], lengths)), pa.array(places, pa.int64()), pa.array(shingles)],
+                [*rows.schema.names, "n_shingles", "place", "shingle"],
+            )
+
+
+def _shared_keys(classes: DataFrame, tables: TensoredTables) -> DataFrame:
+    """Rows ``(key, id, size)``: the table keys of each class that others have, too, and how many have them."""
     n = tables.tables
     pair_keys = F.expr(
         f"flatten(transform(slice(keys, 1, {n}), (x, i) -> transform(slice(keys, {n + 1}, {n}), (y, j) -> xxhash64(x, y, i, j))))"
     )
     rows = classes.select("id", F.explode(pair_keys).alias("key"))
     sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    buckets = store(rows.join(sizes, "key"), "shared-keys")
+    return store(rows.join(sizes, "key"), "shared-keys")
+
 
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of class ids with a < b, each once: all of small buckets, those with central members of large ones."""
     small = buckets.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     within = small.select("ids").distinct().select(
         F.explode(
@@ -141,6 +187,55 @@ def _candidates(classes: DataFrame, tables: TensoredTables) -> DataFrame:
     return within.unionByName(to_leaders).distinct()
 
 
+def _candidates_across_components(
+    buckets: DataFrame, components: DataFrame, compared: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """Pairs ``(a, b)`` from large buckets that may be similar enough and are in different components."""
+    placed = (
+        buckets.where(F.col("size") > SMALL_BUCKET)
+        .join(components, F.col("id") == F.col("node"), "left")
+        .select("key", F.col("id").alias("set_id"), F.coalesce("component", "id").alias("component"))
+    )
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = placed.join(split, "key", "left_semi").select("set_id", "component").distinct()
+    members = members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
+    texts = store(compared.join(members, "set_id").select("set_id", "component", "members", "text"), "split-buckets")
+
+    frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
+    hits = (
+        texts.select("text")
+        .mapInArrow(lambda batches: _count_slots(batches, shingle_words), "slot bigint, hits bigint")
+        .groupBy("slot")
+        .agg(F.sum("hits").alias("hits"))
+        .where(F.col("hits") > 1)
+        .toArrow()  # one row per slot at most
+    )
+    frequency[hits["slot"].to_numpy()] = hits["hits"].to_numpy()
+    rarest = store(
+        texts.mapInArrow(
+            lambda batches: _rarest_shingles(batches, shingle_words, percent, frequency),
+            "set_id bigint, component bigint, members bigint, n_shingles bigint, place bigint, shingle bigint",
+        ),
+        "rarest-shingles",
+    )
+    # Of the components that share a shingle, the largest isn't held against itself.
+    shared = (
+        rarest.groupBy("shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.struct("members", "component")).alias("largest"))
+        .where("low != high")
+        .select("shingle", F.col("largest.component").alias("largest"))
+    )
+    a = rarest.join(shared, "shingle").where("component != largest").alias("a")
+    # From their first common shingle on, both sets must have enough left to reach the similarity.
+    left = F.least(F.expr("a.n_shingles - a.place"), F.expr("b.n_shingles - b.place"))
+    enough = left * (100 + percent) >= F.expr("a.n_shingles + b.n_shingles") * percent
+    return (
+        a.join(rarest.alias("b"), (F.expr("a.shingle = b.shingle AND a.component != b.component")) & enough)
+        .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     *,
@@ -171,17 +266,23 @@ def near_duplicate_groups(
         .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("keys").alias("keys")),
         "equal-sets",
     )
-    pairs = store(_candidates(classes.select(F.col("set_id").alias("id"), "keys"), tables), "candidates")
+    buckets = _shared_keys(classes.select(F.col("set_id").alias("id"), "keys"), tables)
+    pairs = store(_candidates(buckets), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
     compared = store(
         texts.join(wanted.select(F.col("first_id").alias("id"), "set_id"), "id").select("set_id", "text"), "candidate-texts"
     )
-    links = (
-        pairs.join(compared.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(compared.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(lambda batches: _confirm(batches, shingle_words, percent), "a bigint, b bigint")
-    )
-    components = connected_components(links)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(compared.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(compared.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInArrow(lambda batches: _confirm(batches, shingle_words, percent), "a bigint, b bigint")
+        )
+
+    components = store(connected_components(confirmed(pairs)), "components")
+    across = store(_candidates_across_components(buckets, components, compared, shingle_words, percent), "candidates-across")
+    components = connected_components(components.toDF("a", "b").unionByName(confirmed(across)))
     members = classes.drop("keys").join(components, F.col("set_id") == F.col("node"), "left")
     root = F.coalesce("component", "set_id")
     smallest = members.groupBy(root.alias("root")).agg(F.min("first_id").alias("component_id"))

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.llm import byte_prediction, queries
+from clickrank.llm import byte_prediction, near_duplicates, queries
 from clickrank.llm.benchmark_overlap import benchmark_overlap
 from clickrank.llm.byte_bpe import decode_ids, encode_texts
 from clickrank.llm.components import connected_components
@@ -110,7 +110,11 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark, docs, none):
+@pytest.mark.parametrize("small_bucket", [12, 1])
+def test_near_duplicates_equal_brute_force(spark, none, monkeypatch, small_bucket):
+    # With buckets of two taken as large, most links must come from the join across components.
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(near_duplicates, "CENTRAL_MEMBERS", 4 if small_bucket > 1 else 1)
     edits = [" ".join("new" if (j + i) % 97 < i // 9 else w for j, w in enumerate(LONG.split()[:400])) for i in range(30)]
     rows = [*enumerate(TEXTS), *enumerate(edits, 100)]
     found = by_id(near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")))
