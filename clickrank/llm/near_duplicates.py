@@ -16,11 +16,11 @@ Steps:
    most of the others, so they are the least edited.  The number of candidates
    thus grows with the bucket, not with its square.
 3. Candidates are confirmed on the full sets, and links joined to components.
-4. A large bucket whose members are still in several components may hold links
-   that its central members don't show.  A prefix-filtered set join finds them:
-   similar sets share one of their rarest shingles.  It pairs only members of
-   different components, so it loses no link that matters, and thousands of
-   edits of one text aren't held against each other.
+4. Members of large buckets may have links that the central members don't
+   show.  A prefix-filtered set join finds them: similar sets share one of their
+   rarest shingles.  It pairs only members of different components, so it loses
+   no link that matters, and thousands of edits of one text aren't held against
+   each other.
 
 With 10 keys of 3 hashes each, a pair at similarity 0.85 shares a table with
 probability 0.9998.
@@ -190,16 +190,13 @@ def _candidates(buckets: DataFrame) -> DataFrame:
 def _candidates_across_components(
     buckets: DataFrame, components: DataFrame, compared: DataFrame, shingle_words: int, percent: int
 ) -> DataFrame:
-    """Pairs ``(a, b)`` from large buckets that may be similar enough and are in different components."""
-    placed = (
-        buckets.where(F.col("size") > SMALL_BUCKET)
-        .join(components, F.col("id") == F.col("node"), "left")
-        .select("key", F.col("id").alias("set_id"), F.coalesce("component", "id").alias("component"))
+    """Pairs ``(a, b)`` of members of large buckets that may be similar enough and are in different components."""
+    crowded = buckets.where(F.col("size") > SMALL_BUCKET).select(F.col("id").alias("set_id")).distinct()
+    members = crowded.join(components, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("component")
     )
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = placed.join(split, "key", "left_semi").select("set_id", "component").distinct()
     members = members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
-    texts = store(compared.join(members, "set_id").select("set_id", "component", "members", "text"), "split-buckets")
+    texts = store(compared.join(members, "set_id").select("set_id", "component", "members", "text"), "crowded-texts")
 
     frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
     hits = (
