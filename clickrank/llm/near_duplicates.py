@@ -180,7 +180,9 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     )
     to_leaders = (
         large.join(leaders, "key")
-        .select("id", F.explode("leaders.id").alias("leader"))
+        .select("id", F.col("leaders.id").alias("leaders"))
+        .distinct()  # the buckets of one group mostly have the same leaders
+        .select("id", F.explode("leaders").alias("leader"))
         .where("id != leader")
         .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     )
