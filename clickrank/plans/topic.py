@@ -32,12 +32,17 @@ PUBLISH_BEHAVIOR_LINES_SQL = "SELECT NULL::BLOB AS key, encode(value) AS value F
 
 
 def hot_items_topic_batch(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Hot items recomputed in batch from every message retained in the behaviour topic.
+    """Hot items recomputed in batch from the stored copy of the behaviour topic."""
+    return hot_items_of_records(behavior_messages(spark, data_dir), n)
+
+
+def hot_items_of_records(records: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Hot items of topic records, stored or read with ``clickrank.sources.topics.read_retained_topic``.
 
     Messages that are missing, not UTF-8 or not a valid line are skipped; a
     message sent twice counts twice.
     """
-    events = behavior_topic_events(behavior_messages(spark, data_dir), on_error="drop")
+    events = behavior_topic_events(records, on_error="drop")
     counts = sliding_window_counts(events, "item_id", size=SIZE, slide=SLIDE, where=is_page_view())
     return top_n_per_window(counts, "item_id", n).select("window_end_ms", "item_id", "cnt", "row_num")
 

@@ -35,6 +35,15 @@ def read_topic(
     return reader.load()
 
 
+def read_retained_topic(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+    ending_offsets: str = "latest", **extra: str,
+) -> DataFrame:
+    """The records that ``topic`` holds now, as a table with the same columns, for batch jobs."""
+    options = topic_source_options(bootstrap_servers, topic, starting_offsets, endingOffsets=ending_offsets, **extra)
+    return spark.read.format("kafka").options(**options).load()
+
+
 def line_messages(lines: DataFrame) -> DataFrame:
     """One keyless message per line: (key null, value = the line's UTF-8 bytes)."""
     return lines.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"))

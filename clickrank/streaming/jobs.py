@@ -205,19 +205,16 @@ def hot_items_topic_report(
 ) -> StreamingQuery:
     """Append one leaderboard block (window_end_ms, report) per closed window from the topic.
 
-    With ``print_blocks`` each micro-batch's blocks are also printed, in
-    window order.  A micro-batch holds only the windows that closed in it,
+    With ``print_blocks`` each micro-batch's blocks are also printed once they
+    are written, in window order.  A micro-batch holds only the windows that closed in it,
     at most one block per window.
     """
     events = behavior_topic_events(records, on_error=on_error)
 
     def report(batch: DataFrame) -> DataFrame:
-        blocks = leaderboard(top_n_per_window(batch, "item_id", n), "item_id")
-        if print_blocks:
-            print_leaderboard(blocks)
-        return blocks
+        return leaderboard(top_n_per_window(batch, "item_id", n), "item_id")
 
     return write_per_batch(
         _page_view_counts(events, delay), report, output, checkpoint, trigger,
-        state_partitions=state_partitions,
+        state_partitions=state_partitions, after_write=print_leaderboard if print_blocks else None,
     )

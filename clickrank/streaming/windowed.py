@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickrank.functions.durations import spark_interval
+from clickrank.functions.durations import spark_interval, to_micros
 from clickrank.functions.windows import window_end_ms
 from clickrank.operators.ranking import top_n_per_window
 
@@ -74,6 +74,16 @@ def stream_settings(spark, state_partitions: int | None = None, state_store: str
                 spark.conf.set(k, v)
 
 
+def _with_room_for_windows(ts: Column, size, slide) -> Column:
+    """``ts``, moved inwards if it lies so near an end of the 64-bit range that its windows overflow it.
+
+    No result changes: windows before 1970 are late from the start, and those
+    at the far end never close, as no event time can pass them.
+    """
+    farthest = 2**63 - 1 - to_micros(size) - 2 * to_micros(slide)
+    return F.timestamp_micros(F.greatest(F.least(F.unix_micros(ts), F.lit(farthest)), F.lit(-farthest)))
+
+
 def windowed_counts_stream(
     events: DataFrame,
     keys: str | Sequence[str],
@@ -93,7 +103,8 @@ def windowed_counts_stream(
     keys = [keys] if isinstance(keys, str) else list(keys)
     counted = F.count_if(where) if where is not None else F.count(F.lit(1))
     return (
-        events.withWatermark(ts, spark_interval(delay))
+        events.withColumn(ts, _with_room_for_windows(F.col(ts), size, slide))
+        .withWatermark(ts, spark_interval(delay))
         .groupBy(F.window(ts, spark_interval(size), spark_interval(slide)).alias("window"), *keys)
         .agg(counted.alias("cnt"))
         .where(F.col("cnt") > 0)
@@ -126,20 +137,22 @@ def write_per_batch(
     output_format: str = "parquet",
     state_partitions: int | None = None,
     state_store: str = "rocksdb",
+    after_write: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Apply a batch ``transform`` to every micro-batch and write it under ``path/batch_id=N``.
 
     Writing by batch id makes a replayed micro-batch overwrite its own output,
     so the sink is exactly once even though ``foreachBatch`` is at least once.
+    ``after_write`` gets the written rows, read back, so that using them
+    doesn't run the micro-batch and its state a second time.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch)
-        (
-            out.write.mode("overwrite")
-            .format(output_format)
-            .save(f"{path}/{BATCH_ID_COLUMN}={batch_id}")
-        )
+        folder = f"{path}/{BATCH_ID_COLUMN}={batch_id}"
+        out.write.mode("overwrite").format(output_format).save(folder)
+        if after_write:
+            after_write(batch.sparkSession.read.schema(out.schema).format(output_format).load(folder))
 
     writer = (
         stream.writeStream.outputMode("append")

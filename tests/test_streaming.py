@@ -13,9 +13,11 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clickrank.streaming import jobs
+from clickrank.streaming.__main__ import main
 from clickrank.streaming.sources import line_file_stream
 from tests.rows import DAY0, F1_LINES, minute
 
@@ -100,6 +102,13 @@ def test_bounded_disorder_keeps_rows_within_the_delay(spark):
     assert windows_of(spark, out, 3) == [minute(m) for m in range(10, 61, 5)]
 
 
+def test_times_at_the_ends_of_the_range_stop_no_stream(spark):
+    first, last = (f"1,9,1,pv,{ts}" for ts in (-9_223_372_036_854, 9_223_372_036_854))
+    out = run(spark, jobs.item_window_counts_stream, replay([[pv(1, 10), first], [END], [last]]))
+    assert windows_of(spark, out, 1) == [minute(m) for m in range(15, 71, 5)]
+    assert windows_of(spark, out, 9) == []
+
+
 def test_restart_from_checkpoint_reads_each_file_once(spark):
     files = [F1_LINES[:5], F1_LINES[5:], [END]]
     once = read(spark, run(spark, jobs.hot_items_stream, replay(files))).collect()
@@ -163,4 +172,23 @@ def test_topic_report_prints_one_block_per_closed_window(spark, capfd):
     printed = capfd.readouterr().out
     last_block = "===================窗口结束时间2024-01-01 01:05:00.0\nNo1:商品ID = 106热门度2\n=====================\n\n"
     assert last_block in printed
+    assert printed.count("窗口结束时间") == 13
     assert read(spark, os.path.join(out, "data")).count() == 13
+
+
+def test_command_line_runs_a_stream_and_prints_each_block_once(spark, capfd, tmp_path):
+    main(
+        ["hot_items_report", "--records", topic_replay([F1_LINES, [END]]), "--output", str(tmp_path / "data"),
+         "--checkpoint", str(tmp_path / "ckpt"), "--print", "--top", "1"],
+        spark,
+    )
+    printed = capfd.readouterr().out
+    assert printed.count("窗口结束时间") == 13 and "No1:" in printed and "No2:" not in printed
+    assert read(spark, str(tmp_path / "data")).count() == 13
+
+
+def test_command_line_refuses_options_a_job_does_not_take(spark, tmp_path):
+    paths = ["--output", str(tmp_path / "data"), "--checkpoint", str(tmp_path / "ckpt")]
+    for wrong in (["requests", "--lines", "in", "--top", "3"], ["hot_items", "--records", "in"], ["hot_items_report", "--servers", "host:1"]):
+        with pytest.raises(SystemExit):
+            main([*wrong, *paths], spark)
