@@ -1,40 +1,190 @@
-"""Lines that recur across documents, found by a log-template tree.
+"""Lines, sentences and passages that recur across documents.
 
-A line's place in the tree is fixed by how many tokens it has, then by its
+Lines, and the sentences in them, are sorted into a log-template tree.  A
+line's place in the tree is fixed by how many tokens it has, then by its
 leading tokens, then by one half of the rest.  Tokens with digits count as a
 variable field, and so does anything in the other half.  "Copyright 2021 by A
 Ltd, all rights reserved" and "Copyright 2019 by B Ltd, all rights reserved"
-thus meet in one template.  A template that enough documents have is dropped
-from all of them but the first, so that no text is lost altogether.
+thus meet in one template.
+
+A template that enough documents have is dropped from all of them but the
+first, so that no text is lost altogether.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.llm.storage import free_name, store, text_of
+from clickrank.llm.word_hashes import find_words, mix, text_bytes
 
 LEADING_TOKENS = 3
-FIELD = "<*>"
+CHUNK_TEXTS = 500
+_BASE = 0xD1342543DE82EF95
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_OF_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_FIELD = np.uint64(1)  # stands for any token with a digit
+_ENDS_SENTENCE, _CLOSES = np.zeros(256, bool), np.zeros(256, bool)
+_ENDS_SENTENCE[list(b".!?")] = True
+_CLOSES[list(b"\"')]")] = True
+_IS_DIGIT = np.zeros(256, bool)
+_IS_DIGIT[0x30:0x3A] = True
+
+
+class _Runs:
+    """Fingerprints of any runs of ``values``, from one running sum."""
+
+    def __init__(self, values: np.ndarray):
+        powers = np.repeat(np.array([[_BASE], [_INVERSE]], np.uint64), len(values) + 1, axis=1)
+        powers[:, 0] = 1
+        powers = np.cumprod(powers, axis=1, dtype=np.uint64)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[0, :-1], dtype=np.uint64)))
+        self.shift = powers[1]
+
+    def __call__(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[first]) * self.shift[first])
+
+
+def _sums(flags: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(flags)))
+
+
+@dataclass
+class _Tokens:
+    """The tokens of a batch of texts: where they stand in ``data``, and in which line."""
+
+    data: np.ndarray
+    text_bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray  # tokens of text i: bounds[i] to bounds[i + 1]
+    line_of_byte: np.ndarray  # lines are numbered through the batch
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Tokens:
+        data, text_bounds = text_bytes(texts)
+        found = find_words(texts)
+        ends = found.starts + found.lengths
+        newline = data == 10
+        line_of_byte = np.cumsum(newline) - newline + np.repeat(np.arange(len(texts)), np.diff(text_bounds))
+        return cls(data, text_bounds, found.starts, ends, found.bounds, line_of_byte, _Runs(_OF_BYTE[data])(found.starts, ends))
+
+    def text_of(self, token: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, token, side="right") - 1
+
+
+def _templates(tokens: _Tokens, least_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first token and end of each line and sentence, once for each template it may belong to."""
+    n = len(tokens.starts)
+    if not n:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    line = tokens.line_of_byte[tokens.starts]
+    new_line = np.concatenate(([True], line[1:] != line[:-1]))
+    last, before = tokens.data[tokens.ends - 1], tokens.data[np.maximum(tokens.ends - 2, tokens.starts)]
+    closed = _ENDS_SENTENCE[last] | (_CLOSES[last] & _ENDS_SENTENCE[before])
+    lines = np.flatnonzero(new_line)
+    sentences = np.flatnonzero(new_line | np.concatenate(([True], closed[:-1])))
+    parts = np.unique(np.concatenate([np.stack((at, np.append(at[1:], n)), axis=1) for at in (lines, sentences)]), axis=0)
+    first, end = parts[parts[:, 1] - parts[:, 0] >= least_tokens].T
+
+    digits = _sums(_IS_DIGIT[tokens.data])
+    field = digits[tokens.ends] > digits[tokens.starts]
+    masked = _Runs(np.where(field, _FIELD, tokens.hashes))
+
+    size = end - first
+    split = first + LEADING_TOKENS + (size - LEADING_TOKENS + 1) // 2
+    long = size >= 3 * LEADING_TOKENS
+    keys, firsts, ends = [], [], []
+    for half, chosen in enumerate((~long, long, long)):
+        a, b, c = first[chosen], split[chosen], end[chosen]
+        spans = [[(a, c)], [(a, b)], [(a, a + LEADING_TOKENS), (b, c)]][half]
+        key = mix((c - a).astype(np.uint64) * np.uint64(4) + np.uint64(half))
+        for x, y in spans:
+            key = mix(key ^ masked(x, y))
+        keys.append(key)
+        firsts.append(a)
+        ends.append(c)
+    return np.concatenate(keys), np.concatenate(firsts), np.concatenate(ends)
 
 
-def template_keys(line: Column) -> Column:
-    """Keys of the one or two templates that ``line`` may belong to."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
-    return F.transform(F.array(F.split(F.trim(masked), r"\s+")), _keys_of_tokens)[0]
+def _keys_per_text(batch: pa.RecordBatch, text: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Rows (id, text_hash, key), each key once per text."""
+    order = np.lexsort((keys, text))
+    text, keys = text[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])
+    at = pa.array(text[new])
+    return pa.RecordBatch.from_arrays(
+        [batch.column("id").take(at), batch.column("text_hash").take(at), pa.array(keys[new].view(np.int64))], ["id", "text_hash", "key"]
+    )
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, CHUNK_TEXTS) for batch in batches for at in range(0, batch.num_rows, CHUNK_TEXTS))
+
+
+def _find_templates(batches: Iterator[pa.RecordBatch], least_tokens: int) -> Iterator[pa.RecordBatch]:
+    for batch in _chunks(batches):
+        tokens = _Tokens.of(batch.column("text"))
+        keys, first, _ = _templates(tokens, least_tokens)
+        yield _keys_per_text(batch, tokens.text_of(first), keys)
 
 
-def _keys_of_tokens(tokens: Column) -> Column:
-    n = F.size(tokens)
-    rest = n - LEADING_TOKENS
-    half = F.ceil(rest / 2).cast("int")
-    leading = F.slice(tokens, 1, LEADING_TOKENS)
-    halves = F.array(
-        F.xxhash64(n, leading, F.lit("first"), F.slice(tokens, F.lit(LEADING_TOKENS + 1), F.greatest(half, F.lit(0)))),
-        F.xxhash64(n, leading, F.lit("second"), F.slice(tokens, half + LEADING_TOKENS + 1, F.greatest(rest - half, F.lit(0)))),
+def _cut(texts: pa.Array, dropped_keys: pa.Array, least_tokens: int) -> pa.Array:
+    """Each text without the parts that have one of its keys, and how many lines went with them."""
+    tokens = _Tokens.of(texts)
+    n_keys = np.diff(dropped_keys.offsets.to_numpy())
+    wanted = np.stack((np.repeat(np.arange(len(texts)), n_keys).astype(np.uint64), dropped_keys.flatten().to_numpy().view(np.uint64)))
+    wanted = np.unique(mix(wanted[0] + np.uint64(1)) ^ wanted[1])
+    edges = np.zeros(len(tokens.starts) + 1, np.int64)
+    for keys, first, end in (_templates(tokens, least_tokens),):
+        hit = np.isin(mix(tokens.text_of(first).astype(np.uint64) + np.uint64(1)) ^ keys, wanted)
+        np.add.at(edges, first[hit], 1)
+        np.add.at(edges, end[hit], -1)
+    dropped = np.cumsum(edges[:-1]) > 0
+
+    data, line_of_byte = tokens.data, tokens.line_of_byte
+    line = line_of_byte[tokens.starts]
+    line_bounds = _sums(np.bincount(np.repeat(np.arange(len(texts)), np.diff(tokens.text_bounds))[data == 10], minlength=len(texts)) + 1)
+    n_tokens = np.bincount(line, minlength=line_bounds[-1])
+    gone = (n_tokens > 0) & (np.bincount(line[dropped], minlength=line_bounds[-1]) == n_tokens)
+    keep = ~gone[line_of_byte]
+    if len(line):
+        # What follows a token up to the next one goes with it, except for the line's end and the next line's indentation.
+        is_start = np.zeros(len(data), np.int64)
+        is_start[tokens.starts] = 1
+        owner = np.maximum(np.cumsum(is_start) - 1, 0)
+        keep &= ~(dropped[owner] & (line[owner] == line_of_byte) & (data != 10) & (np.arange(len(data)) >= tokens.starts[owner]))
+    # A text whose last line is gone ends without the line break before it.
+    kept = np.flatnonzero(keep)
+    final = np.searchsorted(kept, tokens.text_bounds[1:]) - 1
+    cut_end = gone[line_bounds[1:] - 1] & (final >= np.searchsorted(kept, tokens.text_bounds[:-1]))
+    keep[kept[final[cut_end]]] = False
+    offsets = _sums(keep)[tokens.text_bounds].astype(np.int64)
+    left = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[keep].tobytes())).cast(pa.string())
+    n_gone = np.diff(_sums(gone)[line_bounds])
+    return pa.StructArray.from_arrays([left, pa.array(n_gone.astype(np.int64))], ["text", "n_dropped"])
+
+
+def _recurring_keys(keys: DataFrame, least_documents: int, name: str) -> DataFrame:
+    """The rows of ``keys`` to drop: those of enough documents, without the first of these."""
+    often = store(keys.groupBy("key").count().where(F.col("count") >= least_documents).select("key"), f"frequent-{name}")
+    rows = store(keys.join(often, "key"), f"rows-of-frequent-{name}")
+    recurring = (
+        rows.groupBy("key", "id")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("id").alias("first_id"))
+        .where(F.col("documents") >= least_documents)
     )
-    return F.when(rest >= 2 * LEADING_TOKENS, halves).otherwise(F.array(F.xxhash64(n, tokens)))
+    return rows.join(store(recurring, f"recurring-{name}"), "key").where(~F.col("id").eqNullSafe(F.col("first_id"))).select("id", "text_hash", "key")
 
 
 def drop_recurring_lines(
@@ -45,49 +195,37 @@ def drop_recurring_lines(
     least_documents: int = 10,
     least_tokens: int = 3,
 ) -> tuple[DataFrame, str, str]:
-    """``docs`` without recurring lines, and the names of two added columns: lines before, and lines dropped.
+    """``docs`` without recurring lines and sentences, and the names of two added columns: lines before, and lines dropped.
 
-    Lines of fewer than ``least_tokens`` tokens are never dropped.  A template
-    stays in the document with the smallest id; rows without an id count as one
-    document that comes last.  A line that repeats inside one document counts
-    once.  Null texts stay null.  Rows and other columns stay as they are.
+    Lines and sentences of fewer than ``least_tokens`` tokens are never dropped
+    by themselves.  Of a line that recurs in part, the rest stays, and the line
+    doesn't count as dropped.  A template stays in the document with the
+    smallest id; rows without an id count as one document that comes last.  A
+    line that repeats inside one document counts once.  Null texts stay null.
+    Rows and other columns stay as they are.
     """
     n_lines, n_dropped = free_name(docs, "n_lines"), free_name(docs, "n_dropped")
     text = text_of(docs, text_column)
-    lines = (
-        docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-        .where(F.size(F.split(F.trim("line"), r"\s+", least_tokens)) >= least_tokens)
-        .select("id", "text_hash", "line_no", F.explode(template_keys(F.col("line"))).alias("template"))
-    )
-    lines = store(lines, "line-templates")
-    recurring = store(
-        lines.groupBy("template", "id")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("id").alias("first_id"))
-        .where(F.col("documents") >= least_documents),
-        "recurring-templates",
-    )
-    dropped = (
-        lines.join(recurring, "template")
-        .where(~F.col("id").eqNullSafe(F.col("first_id")))
-        .groupBy("id", "text_hash")
-        .agg(F.collect_set("line_no").alias("drop_lines"))
-        .select(F.col("id").alias("_drop_id"), F.col("text_hash").alias("_drop_hash"), F.col("drop_lines").alias("_drop_lines"))
-    )
+    texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    kind = f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint, key bigint"
+    templates = store(texts.mapInArrow(lambda batches: _find_templates(batches, least_tokens), kind), "line-templates")
+    dropped = _recurring_keys(templates, least_documents, "templates")
+    dropped = dropped.groupBy("id", "text_hash").agg(F.collect_set("key").alias("_drop_keys"))
+    dropped = dropped.withColumnsRenamed({"id": "_drop_id", "text_hash": "_drop_hash"})
+
+    @F.arrow_udf("struct<text: string, n_dropped: bigint>")
+    def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        parts = [_cut(texts.slice(at, CHUNK_TEXTS), keys.slice(at, CHUNK_TEXTS), least_tokens) for at in range(0, len(texts), CHUNK_TEXTS)]
+        return pa.concat_arrays(parts) if parts else _cut(texts, keys, least_tokens)
+
     same = docs[id_column].eqNullSafe(dropped["_drop_id"]) & (F.xxhash64(text) == dropped["_drop_hash"])
-    all_lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains(F.col("_drop_lines"), i)), "\n")
+    recurs = F.col("_drop_keys").isNotNull()
     return (
         docs.join(dropped, same, "left")
-        .withColumns(
-            {
-                n_lines: F.size(all_lines).cast("bigint"),
-                n_dropped: F.coalesce(F.size("_drop_lines"), F.lit(0)).cast("bigint"),
-            }
-        )
-        .withColumn(text_column, F.when(F.col("_drop_lines").isNotNull(), kept).otherwise(F.col(f"`{text_column}`")))
-        .drop("_drop_id", "_drop_hash", "_drop_lines"),
+        .withColumn("_left", cut(F.when(recurs, text).otherwise(""), F.coalesce("_drop_keys", F.array().cast("array<bigint>"))))
+        .withColumns({n_lines: F.size(F.split(text, "\n")).cast("bigint"), n_dropped: F.col("_left.n_dropped")})
+        .withColumn(text_column, F.when(recurs, F.col("_left.text")).otherwise(F.col(f"`{text_column}`")))
+        .drop("_drop_id", "_drop_hash", "_drop_keys", "_left"),
         n_lines,
         n_dropped,
     )

@@ -193,6 +193,15 @@ def test_recurring_lines(spark, none):
     assert drop_recurring_lines(none)[0].count() == 0
 
 
+def test_recurring_sentences_leave_the_rest_of_their_line(spark):
+    shared = "Read our terms of use before you order."
+    rows = [(i, f"  {WORDS[i]} {WORDS[i + 1]} came first. {shared} {WORDS[i + 2]}!\n\n{shared}") for i in range(12)]
+    cleaned, _, n_dropped = drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {row.doc_id: row for row in cleaned.collect()}
+    assert found[0].text == rows[0][1]
+    assert all(found[i].text == f"  {WORDS[i]} {WORDS[i + 1]} came first. {WORDS[i + 2]}!\n" and found[i][n_dropped] == 1 for i in range(1, 12))
+
+
 def test_url_verdicts(spark):
     # The last two hosts are not in the training table.
     urls = ["HTTP://A.Example.NET/en/1?x", "http://a.example.net", "x://example.com/de/", None, "no address", "http://casino-bets-online.example.com/en", "http://gardening-weather.example.com/en"]
