@@ -9,6 +9,11 @@ thus meet in one template.
 
 A template that enough documents have is dropped from all of them but the
 first, so that no text is lost altogether.
+
+Passages of 50 words or more are dropped wherever they stand, word for word,
+from the second document on.  To compare few of them, each passage is first
+looked up by the smallest fingerprint of the short runs in it, which is the
+same in every document that has the passage.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ from clickrank.llm.storage import free_name, store, text_of
 from clickrank.llm.word_hashes import find_words, mix, text_bytes
 
 LEADING_TOKENS = 3
+PASSAGE_TOKENS = 50
+SEED_TOKENS = 16
 CHUNK_TEXTS = 500
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -114,6 +121,23 @@ def _templates(tokens: _Tokens, least_tokens: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(keys), np.concatenate(firsts), np.concatenate(ends)
 
 
+def _passages(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first token and seed of each run of ``PASSAGE_TOKENS`` tokens inside one text."""
+    n = len(tokens.starts)
+    if n < PASSAGE_TOKENS:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    runs = _Runs(tokens.hashes)
+    at = np.arange(n - SEED_TOKENS + 1)
+    seeds, width, wanted = runs(at, at + SEED_TOKENS), 1, PASSAGE_TOKENS - SEED_TOKENS + 1
+    while width < wanted:  # the smallest of ever more neighbours
+        step = min(width, wanted - width)
+        seeds = np.minimum(seeds[:-step], seeds[step:])
+        width += step
+    first = np.arange(n - PASSAGE_TOKENS + 1)
+    first = first[first + PASSAGE_TOKENS <= np.repeat(tokens.bounds[1:], np.diff(tokens.bounds))[first]]
+    return runs(first, first + PASSAGE_TOKENS), first, seeds[first]
+
+
 def _keys_per_text(batch: pa.RecordBatch, text: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """Rows (id, text_hash, key), each key once per text."""
     order = np.lexsort((keys, text))
@@ -137,17 +161,43 @@ def _find_templates(batches: Iterator[pa.RecordBatch], least_tokens: int) -> Ite
         yield _keys_per_text(batch, tokens.text_of(first), keys)
 
 
+def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _chunks(batches):
+        tokens = _Tokens.of(batch.column("text"))
+        _, first, seeds = _passages(tokens)
+        new = np.ones(len(seeds), bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (np.diff(first) > 1)
+        yield _keys_per_text(batch, tokens.text_of(first[new]), seeds[new])
+
+
+def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows that also have ``seeds``: the passages with one of these."""
+    for batch in _chunks(batches):
+        tokens = _Tokens.of(batch.column("text"))
+        keys, first, seeds = _passages(tokens)
+        text = tokens.text_of(first)
+        hit = _is_wanted(text, seeds, batch.column("seeds"))
+        yield _keys_per_text(batch, text[hit], keys[hit])
+
+
+def _is_wanted(text: np.ndarray, keys: np.ndarray, wanted: pa.Array) -> np.ndarray:
+    """Whether each key is in its text's list in ``wanted``."""
+    owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
+    return np.isin(_in_text(text, keys), _in_text(owner, wanted.flatten().to_numpy().view(np.uint64)))
+
+
+def _in_text(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return mix(text.astype(np.uint64) + np.uint64(1)) ^ keys
+
+
 def _cut(texts: pa.Array, dropped_keys: pa.Array, least_tokens: int) -> pa.Array:
     """Each text without the parts that have one of its keys, and how many lines went with them."""
     tokens = _Tokens.of(texts)
-    n_keys = np.diff(dropped_keys.offsets.to_numpy())
-    wanted = np.stack((np.repeat(np.arange(len(texts)), n_keys).astype(np.uint64), dropped_keys.flatten().to_numpy().view(np.uint64)))
-    wanted = np.unique(mix(wanted[0] + np.uint64(1)) ^ wanted[1])
     edges = np.zeros(len(tokens.starts) + 1, np.int64)
-    for keys, first, end in (_templates(tokens, least_tokens),):
-        hit = np.isin(mix(tokens.text_of(first).astype(np.uint64) + np.uint64(1)) ^ keys, wanted)
-        np.add.at(edges, first[hit], 1)
-        np.add.at(edges, end[hit], -1)
+    passages, begin, _ = _passages(tokens)
+    for keys, first, end in (_templates(tokens, least_tokens), (passages, begin, begin + PASSAGE_TOKENS)):
+        hit = _is_wanted(tokens.text_of(first), keys, dropped_keys)
+        edges += np.bincount(first[hit], minlength=len(edges)) - np.bincount(end[hit], minlength=len(edges))
     dropped = np.cumsum(edges[:-1]) > 0
 
     data, line_of_byte = tokens.data, tokens.line_of_byte
@@ -187,6 +237,32 @@ def _recurring_keys(keys: DataFrame, least_documents: int, name: str) -> DataFra
     return rows.join(store(recurring, f"recurring-{name}"), "key").where(~F.col("id").eqNullSafe(F.col("first_id"))).select("id", "text_hash", "key")
 
 
+def _same_text(docs: DataFrame, keys: DataFrame):
+    return docs["id"].eqNullSafe(keys["key_id"]) & (docs["text_hash"] == keys["key_hash"])
+
+
+def _keys_of_texts(keys: DataFrame, name: str) -> DataFrame:
+    """One row (key_id, key_hash, ``name``) per text, with the list of its keys."""
+    lists = keys.groupBy("id", "text_hash").agg(F.collect_set("key").alias(name))
+    return lists.withColumnsRenamed({"id": "key_id", "text_hash": "key_hash"})
+
+
+def _recurring_passages(texts: DataFrame, kind: str) -> DataFrame:
+    """Rows (id, text_hash, key) of the passages to drop."""
+    seeds = store(texts.mapInArrow(_find_seeds, kind), "passage-seeds")
+    often = store(seeds.groupBy("key").count().where("count > 1").select("key"), "frequent-seeds")
+    wanted = _keys_of_texts(seeds.join(often, "key"), "seeds")
+    some = texts.join(wanted, _same_text(texts, wanted)).select("id", "text_hash", "text", "seeds")
+    passages = store(some.mapInArrow(_find_passages, kind), "passages")
+    recurring = (
+        passages.groupBy("key")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count_if(F.col("id").isNull()).alias("without_id"))
+        .where("first_id < last_id OR first_id IS NOT NULL AND without_id > 0")
+        .select("key", "first_id")
+    )
+    return passages.join(store(recurring, "recurring-passages"), "key").where("NOT id <=> first_id").select("id", "text_hash", "key")
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     *,
@@ -195,10 +271,11 @@ def drop_recurring_lines(
     least_documents: int = 10,
     least_tokens: int = 3,
 ) -> tuple[DataFrame, str, str]:
-    """``docs`` without recurring lines and sentences, and the names of two added columns: lines before, and lines dropped.
+    """``docs`` without recurring lines, sentences and long passages, and the names of two added columns: lines before, and lines dropped.
 
     Lines and sentences of fewer than ``least_tokens`` tokens are never dropped
-    by themselves.  Of a line that recurs in part, the rest stays, and the line
+    by themselves.  Passages of ``PASSAGE_TOKENS`` tokens recur from two
+    documents on, templates from ``least_documents`` on.  Of a line that recurs in part, the rest stays, and the line
     doesn't count as dropped.  A template stays in the document with the
     smallest id; rows without an id count as one document that comes last.  A
     line that repeats inside one document counts once.  Null texts stay null.
@@ -209,9 +286,8 @@ def drop_recurring_lines(
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     kind = f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint, key bigint"
     templates = store(texts.mapInArrow(lambda batches: _find_templates(batches, least_tokens), kind), "line-templates")
-    dropped = _recurring_keys(templates, least_documents, "templates")
-    dropped = dropped.groupBy("id", "text_hash").agg(F.collect_set("key").alias("_drop_keys"))
-    dropped = dropped.withColumnsRenamed({"id": "_drop_id", "text_hash": "_drop_hash"})
+    dropped = _recurring_keys(templates, least_documents, "templates").unionByName(_recurring_passages(texts, kind))
+    dropped = _keys_of_texts(dropped, "_drop_keys").withColumnsRenamed({"key_id": "_drop_id", "key_hash": "_drop_hash"})
 
     @F.arrow_udf("struct<text: string, n_dropped: bigint>")
     def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:

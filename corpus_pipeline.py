@@ -16,7 +16,7 @@ from clickrank.llm.languages import UNDETERMINED, identify_languages, learn_lang
 from clickrank.llm.line_templates import drop_recurring_lines
 from clickrank.llm.near_duplicates import near_duplicate_groups
 from clickrank.llm.queries import multilingual_vocabulary
-from clickrank.llm.storage import read_table, store
+from clickrank.llm.storage import free_name, read_table, store
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -32,10 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that recur across documents, and documents of which nothing else is left."""
-    cleaned, _, n_dropped = drop_recurring_lines(docs)
+    before = free_name(docs, "length_before")
+    cleaned, _, n_dropped = drop_recurring_lines(docs.withColumn(before, F.char_length("text")))
     left = cleaned.where((F.col(n_dropped) == 0) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col(n_dropped) == 0, F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType))
+        left = left.withColumn("n_chars", F.when(F.char_length("text").eqNullSafe(F.col(before)), F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
 
 

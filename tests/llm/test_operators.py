@@ -202,6 +202,15 @@ def test_recurring_sentences_leave_the_rest_of_their_line(spark):
     assert all(found[i].text == f"  {WORDS[i]} {WORDS[i + 1]} came first. {WORDS[i + 2]}!\n" and found[i][n_dropped] == 1 for i in range(1, 12))
 
 
+def test_long_passages_are_dropped_from_the_second_document_on(spark):
+    passage = " ".join(f"{WORDS[i % 15]}{WORDS[i * i % 11]}{chr(97 + i % 23)}" for i in range(60))
+    short = " ".join(passage.split()[:49])
+    rows = [(1, f"one {passage} two"), (2, f"three four {passage} five\nsix"), (3, f"{passage}\nseven"), (4, f"eight {short} nine"), (None, passage)]
+    cleaned, _, n_dropped = drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {row.doc_id: (row.text, row[n_dropped]) for row in cleaned.collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("three four five\nsix", 0), 3: ("seven", 1), 4: (rows[3][1], 0), None: ("", 1)}
+
+
 def test_url_verdicts(spark):
     # The last two hosts are not in the training table.
     urls = ["HTTP://A.Example.NET/en/1?x", "http://a.example.net", "x://example.com/de/", None, "no address", "http://casino-bets-online.example.com/en", "http://gardening-weather.example.com/en"]
