@@ -25,8 +25,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be made out."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop documents in which no language can be made out; if none could be learned, those without a letter."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return _without(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    found = identify_languages(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("id").alias("doc_id")))
 
 

@@ -245,6 +245,14 @@ def test_whole_pipeline(spark, sf0001):
     assert result.select("doc_id").distinct().count() == result.count()
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    import corpus_pipeline
+
+    rows = [(1, "A clean text", None), (2, "漢字", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_held_out_documents_are_told_by_their_id(spark):
     ids = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", queries.id_remainder(5).alias("left")).collect()
     assert all(row.left == zlib.crc32(str(row.doc_id).encode()) % 5 for row in ids)
