@@ -24,10 +24,11 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 CHUNK_TEXTS = 500
 BATCH_TEXTS = 3000  # advance side by side on their best paths
-# First bytes of UTF-8 sequences, by the script of most characters they begin.
+# First bytes of UTF-8 sequences, by the script of most letters they begin.  A word with several has the last of them.
 SCRIPTS = {
-    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)],
-    "Greek": [(0xCE, 0xCF)],
+    "Other": [(0xDC, 0xDF), (0xEE, 0xF4)],
+    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC2, 0xCB)],
+    "Greek": [(0xCC, 0xCF)],
     "Cyrillic": [(0xD0, 0xD3)],
     "Armenian and Hebrew": [(0xD4, 0xD7)],
     "Arabic": [(0xD8, 0xDB)],
@@ -164,7 +165,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: f
         total = held.sum(axis=1)
         choice = held.argmax(axis=1)
         for i in range(len(texts)):
-            if not n_languages or total[i] == 0 or not _has_letters(texts[i].as_py() or ""):
+            if not n_languages or not _has_letters(texts[i].as_py() or ""):
                 choice[i], total[i] = n_languages, 0
         share = np.where(total > 0, held.max(axis=1, initial=0) / np.maximum(total, 1), 0.0)
         new_span = np.ones(len(labels), bool)

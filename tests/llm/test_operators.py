@@ -170,6 +170,14 @@ def test_languages_of_mixed_text(spark, none):
     assert identify_languages(labelled.withColumn("doc_id", F.lit(1)), learn_languages(labelled.limit(0))).first().lang_pred == "und"
 
 
+def test_every_script_has_a_language(spark):
+    texts = ["ދިވެހި ބަސް", "ܠܫܢܐ ܣܘܪܝܝܐ", "ߒߞߏ", "𞤀𞤣𞤤𞤢𞤥", "Ｆｕｌｌ ｗｉｄｔｈ", "ﺍﻟﻌﺮﺑﻴﺔ", "ʻ", "ª"]
+    labelled = spark.createDataFrame([(i, text, f"l{i}") for i, text in enumerate(texts)], "doc_id int, text string, lang string")
+    found = by_id(identify_languages(labelled, learn_languages(labelled)))
+    assert all(found[i].lang_pred != "und" and found[i].score > 0 for i in range(len(texts)))
+    assert all(found[i].lang_pred == f"l{i}" for i in range(6))
+
+
 def test_tokens_equal_those_of_whole_texts_however_they_are_cut(docs, none):
     vocabulary = queries.multilingual_vocabulary()
     whole = by_id(decode_ids(encode_texts(docs, vocabulary), vocabulary))
