@@ -5,7 +5,8 @@ line's place in the tree is fixed by how many tokens it has, then by its
 leading tokens, then by one half of the rest.  Tokens with digits count as a
 variable field, and so does anything in the other half.  "Copyright 2021 by A
 Ltd, all rights reserved" and "Copyright 2019 by B Ltd, all rights reserved"
-thus meet in one template.
+thus meet in one template.  Where fields outweigh words, as in rows of figures,
+only equal lines meet.
 
 A template that enough documents have is dropped from all of them but the
 first, so that no text is lost altogether.
@@ -40,8 +41,9 @@ _FIELD = np.uint64(1)  # stands for any token with a digit
 _ENDS_SENTENCE, _CLOSES = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?")] = True
 _CLOSES[list(b"\"')]")] = True
-_IS_DIGIT = np.zeros(256, bool)
+_IS_DIGIT, _IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _IS_DIGIT[0x30:0x3A] = True
+_IS_LETTER[0x41:0x5B] = _IS_LETTER[0x61:0x7B] = _IS_LETTER[0x80:] = True
 
 
 class _Runs:
@@ -101,9 +103,11 @@ def _templates(tokens: _Tokens, least_tokens: int) -> tuple[np.ndarray, np.ndarr
     parts = np.unique(np.concatenate([np.stack((at, np.append(at[1:], n)), axis=1) for at in (lines, sentences)]), axis=0)
     first, end = parts[parts[:, 1] - parts[:, 0] >= least_tokens].T
 
-    digits = _sums(_IS_DIGIT[tokens.data])
+    digits, letters = _sums(_IS_DIGIT[tokens.data]), _sums(_IS_LETTER[tokens.data])
     field = digits[tokens.ends] > digits[tokens.starts]
-    masked = _Runs(np.where(field, _FIELD, tokens.hashes))
+    word = ~field & (letters[tokens.ends] > letters[tokens.starts])
+    fields, words = _sums(field), _sums(word)
+    exact, masked = _Runs(tokens.hashes), _Runs(np.where(field, _FIELD, tokens.hashes))
 
     size = end - first
     split = first + LEADING_TOKENS + (size - LEADING_TOKENS + 1) // 2
@@ -115,7 +119,9 @@ def _templates(tokens: _Tokens, least_tokens: int) -> tuple[np.ndarray, np.ndarr
         key = mix((c - a).astype(np.uint64) * np.uint64(4) + np.uint64(half))
         for x, y in spans:
             key = mix(key ^ masked(x, y))
-        keys.append(key)
+        n_fields, n_words = (sum(total[y] - total[x] for x, y in spans) for total in (fields, words))
+        vague = (n_words < LEADING_TOKENS) | (n_words < 2 * n_fields) | (words[c] - words[a] < 2 * (fields[c] - fields[a]))
+        keys.append(np.where(vague & (fields[c] > fields[a]), exact(a, c), key))
         firsts.append(a)
         ends.append(c)
     return np.concatenate(keys), np.concatenate(firsts), np.concatenate(ends)

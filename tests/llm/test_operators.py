@@ -210,6 +210,12 @@ def test_recurring_sentences_leave_the_rest_of_their_line(spark):
     assert all(found[i].text == f"  {WORDS[i]} {WORDS[i + 1]} came first. {WORDS[i + 2]}!\n" and found[i][n_dropped] == 1 for i in range(1, 12))
 
 
+def test_rows_of_figures_recur_only_when_equal(spark):
+    rows = [(i, f"{i} {i * 7} {i + 50}\n| {i} | {i + 3} |\n" + " ".join(str(i + j) for j in range(12)) + "\n1 2 3") for i in range(12)]
+    cleaned = drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))[0]
+    assert {row.doc_id: row.text for row in cleaned.collect()} == {i: text if i == 0 else text.removesuffix("\n1 2 3") for i, text in rows}
+
+
 def test_long_passages_are_dropped_from_the_second_document_on(spark):
     passage = " ".join(f"{WORDS[i % 15]}{WORDS[i * i % 11]}{chr(97 + i % 23)}" for i in range(60))
     short = " ".join(passage.split()[:49])
