@@ -9,8 +9,10 @@ word doesn't start a span.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +52,24 @@ def _sequences(data: np.ndarray) -> np.ndarray:
     return (code * np.uint32(2654435769)) >> np.uint32(16)
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
+
+
 def _word_scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.maximum.reduceat(_SCRIPT_OF[data], starts) if len(starts) else np.zeros(0, np.uint8)
+    """The script of each word's letters; 0 for a word without any."""
+    if not len(starts):
+        return np.zeros(0, np.uint8)
+    scripts = _SCRIPT_OF[data]
+    for first, last, size in ((0xC2, 0xDF, 2), (0xE0, 0xEF, 3), (0xF0, 0xF4, 4)):
+        at = np.flatnonzero((data >= first) & (data <= last))
+        point = data[at].astype(np.int32) & (0x7F >> size)
+        for i in range(1, size):
+            point = (point << 6) | (data[at + i] & 0x3F)
+        scripts[at[~_letters()[point]]] = 0
+    return np.maximum.reduceat(scripts, starts)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

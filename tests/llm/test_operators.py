@@ -178,6 +178,13 @@ def test_every_script_has_a_language(spark):
     assert all(found[i].lang_pred == f"l{i}" for i in range(6))
 
 
+def test_signs_do_not_change_the_script_of_a_word(spark):
+    english, french = "hello world and all the people " * 50 + "“hello”", "bonjour le monde et les gens " * 50 + "“bonjour” " * 8
+    rows = [(1, english, "en"), (2, french, "fr"), (3, "“hello” “people”", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert by_id(identify_languages(docs, learn_languages(docs)))[3].lang_pred == "en"
+
+
 def test_tokens_equal_those_of_whole_texts_however_they_are_cut(docs, none):
     vocabulary = queries.multilingual_vocabulary()
     whole = by_id(decode_ids(encode_texts(docs, vocabulary), vocabulary))
