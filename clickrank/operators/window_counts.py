@@ -50,7 +50,8 @@ def pane_counts(
 def spread_to_windows(panes: DataFrame, keys: str | Sequence[str], geometry: SlidingWindows) -> DataFrame:
     """Rows ``(window_end_ms, *keys, cnt)`` from pane counts; other pane columns are summed over."""
     keys = _as_list(keys)
-    spread = panes.repartition(*keys).select(
+    dealt = panes.repartition(*keys) if keys else panes
+    spread = dealt.select(
         F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms"), *keys, "pane_cnt"
     )
     return spread.groupBy("window_end_ms", *keys).agg(F.sum("pane_cnt").cast("bigint").alias("cnt"))

@@ -53,7 +53,7 @@ BEHAVIOR_PARSED = behavior_parsed()
 # Access-log lines parsed and validated; one row per line with its reject reason.
 ACCESS_LOG_PARSED = """
 access_split AS (
-  SELECT source_file, line_no, value, string_split(value, ' ') AS f FROM access_log_lines
+  SELECT source_file, line_no, value, string_split(rtrim(value, ' '), ' ') AS f FROM access_log_lines
 ),
 access_parsed AS (
   SELECT source_file, line_no, value, len(f) AS n, f[1] AS ip, f[2] AS user_id, f[4] AS time_text,

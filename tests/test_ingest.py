@@ -94,7 +94,7 @@ def test_every_line_is_either_an_event_or_a_reject(spark, odd):
 ACCEPTED_LOG = [
     "192.0.2.5 - - 1/1/2024:0:4:50 +0000 GET /docs",
     "10.0.0.1 u7 - 29/02/2024:23:59:59 -0500 POST /a?b=c#d HTTP/1.1 200 10",
-    "10.0.0.1 - - 01/01/2024:00:00:03 +0000 GET ",
+    "10.0.0.1 - - 01/01/2024:00:00:03 +0000 GET  HTTP/1.1  ",
     "10.0.0.1  - 01/01/2024:00:00:03 +0000 GET /x",
 ]
 REJECTED_LOG = [
@@ -106,6 +106,8 @@ REJECTED_LOG = [
     "10.0.0.1 - - 01/01/2024:24:00:00 +0000 GET /x",
     "10.0.0.1 - - 01/01/2024:00:00:60 +0000 GET /x",
     "10.0.0.1 - - 01/01/2024:00:00:03 +0000 GET",
+    "10.0.0.1 - - 01/01/2024:00:00:03 +0000 GET  ",
+    "   ",
     "10.0.0.1 - - 01/01/24:00:00:03 +0000 GET /x",
     "",
 ]

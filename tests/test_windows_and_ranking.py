@@ -37,6 +37,12 @@ def test_f1_counts_and_ranking(spark):
     assert by_window[minute(65)] == [(1, 106, 2)]
 
 
+def test_counts_without_keys(spark):
+    events = behavior_events(lines_df(spark, F1_LINES))
+    hourly = sliding_window_counts(events, [], size="1 hour", slide="1 hour")
+    assert [tuple(r) for r in hourly.collect()] == [(minute(60), len(F1_LINES))]
+
+
 def test_ranking_plans_a_window_group_limit_and_no_python(spark):
     plan = top_n_per_window(f1_counts(spark), "item_id", 5)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
