@@ -45,12 +45,12 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
+def encoder_of(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
 
 
 @lru_cache(maxsize=2)
-def _tokens_by_id(vocabulary: Vocabulary) -> dict[int, bytes]:
+def tokens_by_id(vocabulary: Vocabulary) -> dict[int, bytes]:
     return {rank: token for token, rank in vocabulary.ranks().items()}
 
 
@@ -62,7 +62,7 @@ def _lists(values: list, kind: pa.DataType) -> pa.Array:
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, ``text``, by its token ids."""
-    encoder = _encoder(vocabulary)
+    encoder = encoder_of(vocabulary)
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH_TEXTS):
             part = batch.slice(at, BATCH_TEXTS)
@@ -74,7 +74,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Adds the tokens' bytes, joined, as ``decoded``."""
-    token = _tokens_by_id(vocabulary).__getitem__
+    token = tokens_by_id(vocabulary).__getitem__
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH_TEXTS):
             part = batch.slice(at, BATCH_TEXTS)
