@@ -17,7 +17,9 @@ from clickrank.llm.near_duplicates import near_duplicate_groups
 from clickrank.llm.sharding import assign_shards
 from clickrank.llm.storage import read_table
 from clickrank.llm.url_filter import HostRule, judge_urls, labelled_urls, learn_url_filter
+from clickrank.llm.vector_codes import encode_vectors, learn_codebooks
 from clickrank.llm.warc_derivatives import derive_records
+from clickrank.llm.whitening import fixed_point, learn_whitening, whiten
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +124,33 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata and plain-text records of each page."""
     return derive_records(read_table(spark, data_dir, "pages")).withColumnRenamed("id", "page_id")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes as hexadecimal digits, what it loses, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = learn_codebooks(vectors)
+    numbers = ",".join(str(x) for entries in books.entries for x in entries.ravel().tolist()) if books else ""
+    return encode_vectors(vectors, books).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinates along the eight directions of most variance, scaled to variance 1.
+
+    ``deviation`` is null where it doesn't fit 64 bits, as it may from about a million vectors on.
+    """
+    vectors = fixed_point(read_table(spark, data_dir, "embeddings"), "embedding", 1024, 100_000)
+    model = learn_whitening(vectors, components=8)
+    explained = (model.variances / model.total_variance).tolist() if model and model.total_variance else []
+    return whiten(vectors, model).select("*", F.posexplode("whitened").alias("place", "value")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count if model else 0).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
