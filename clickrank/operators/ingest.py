@@ -125,7 +125,7 @@ def parse_behavior_records(records: DataFrame) -> DataFrame:
     A record is valid when its value is present, is UTF-8 and decodes to a
     valid behaviour line.
     """
-    keep = ["topic", "partition", "offset", "value"]
+    keep = ["topic", "partition", "offset", "timestamp", "value"]
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
     decoded = bind_once(records, keep, text, "_text")
     typed = _parse(decoded, keep + ["_text"], "_text", behavior_fields.split_line, behavior_fields.behavior_struct)
@@ -149,6 +149,16 @@ def behavior_topic_events(records: DataFrame, on_error: str = "fail") -> DataFra
     return parsed.select("partition", "offset", *BEHAVIOR_EVENT_COLUMNS)
 
 
+def timely_topic_events(records: DataFrame, oldest: str = "30 days") -> DataFrame:
+    """Valid topic events whose time can be true: not after the message was sent, nor longer before than ``oldest``.
+
+    Wild event times would move a stream's watermark past all that is still to come.
+    """
+    ts, sent = F.col("ts"), F.col("timestamp")
+    timely = parse_behavior_records(records).where(F.col("reject_reason").isNull() & (ts <= sent))
+    return timely.where(ts >= sent - F.expr(f"INTERVAL {oldest}")).select("partition", "offset", *BEHAVIOR_EVENT_COLUMNS)
+
+
 def behavior_topic_rejects(records: DataFrame) -> DataFrame:
     """Invalid topic records (partition, offset, value bytes as stored, reason)."""
     return (
