@@ -23,6 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.llm.chunks import text_chunks, whole_batches
 from clickrank.llm.storage import text_of
 
 BATCH_TEXTS = 500
@@ -63,19 +64,15 @@ def _lists(values: list, kind: pa.DataType) -> pa.Array:
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, ``text``, by its token ids."""
     encoder = encoder_of(vocabulary)
-    for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_TEXTS):
-            part = batch.slice(at, BATCH_TEXTS)
-            ids = [encoder.encode_to_numpy(text) for text in part.columns[-1].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], _lists(ids, pa.int32())], [*part.schema.names[:-1], "token_ids"]
-            )
+    for part in text_chunks(batches):
+        ids = [encoder.encode_to_numpy(text) for text in part.columns[-1].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*part.columns[:-1], _lists(ids, pa.int32())], [*part.schema.names[:-1], "token_ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Adds the tokens' bytes, joined, as ``decoded``."""
     token = tokens_by_id(vocabulary).__getitem__
-    for batch in batches:
+    for batch in whole_batches(batches):
         for at in range(0, batch.num_rows, BATCH_TEXTS):
             part = batch.slice(at, BATCH_TEXTS)
             lists = part.column("token_ids")

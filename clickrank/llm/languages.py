@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.llm.chunks import text_chunks
 from clickrank.llm.storage import text_of
 from clickrank.llm.word_hashes import find_words
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 CHUNK_TEXTS = 500
-BATCH_TEXTS = 3000  # advance side by side on their best paths
+BATCH_BYTES = 6 * 2**20  # of texts that advance side by side on their best paths
 # First bytes of UTF-8 sequences, by the script of most letters they begin.  A word with several has the last of them.
 SCRIPTS = {
     "Other": [(0xDC, 0xDF), (0xEE, 0xF4)],
@@ -75,15 +76,14 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows (text, lang): how often each language has each sequence, and each script (as negative buckets)."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in text_chunks(batches):
         langs = np.array(batch.column("lang").to_pylist(), object)
         for lang in set(langs):
             texts = batch.column("text").filter(pa.array(langs == lang))
             total = totals.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS) + 1, np.int64))
-            for at in range(0, len(texts), CHUNK_TEXTS):
-                found = find_words(texts.slice(at, CHUNK_TEXTS))
-                total[:BUCKETS] += np.bincount(_sequences(found.data), minlength=BUCKETS)
-                total[BUCKETS:] += np.bincount(_word_scripts(found.data, found.starts), minlength=len(SCRIPTS) + 1)
+            found = find_words(texts)
+            total[:BUCKETS] += np.bincount(_sequences(found.data), minlength=BUCKETS)
+            total[BUCKETS:] += np.bincount(_word_scripts(found.data, found.starts), minlength=len(SCRIPTS) + 1)
     for lang, total in totals.items():
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
@@ -160,7 +160,7 @@ def _has_letters(text: str) -> bool:
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, ``text``, by language, score and spans."""
     names = np.array([*model.languages, UNDETERMINED], object)
-    for batch in (part.slice(at, BATCH_TEXTS) for part in batches for at in range(0, part.num_rows, BATCH_TEXTS)):
+    for batch in text_chunks(batches, BATCH_BYTES):
         texts, scores, weights, counts = batch.columns[-1], [], [], []
         for at in range(0, len(texts), CHUNK_TEXTS):
             found = find_words(texts.slice(at, CHUNK_TEXTS))

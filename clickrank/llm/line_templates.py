@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.llm.chunks import text_chunks
 from clickrank.llm.storage import free_name, store, text_of
 from clickrank.llm.word_hashes import find_words, mix, text_bytes
 
 LEADING_TOKENS = 3
 PASSAGE_TOKENS = 50
 SEED_TOKENS = 16
-CHUNK_TEXTS = 500
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _OF_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -156,19 +156,15 @@ def _keys_per_text(batch: pa.RecordBatch, text: np.ndarray, keys: np.ndarray) ->
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, CHUNK_TEXTS) for batch in batches for at in range(0, batch.num_rows, CHUNK_TEXTS))
-
-
 def _find_templates(batches: Iterator[pa.RecordBatch], least_tokens: int) -> Iterator[pa.RecordBatch]:
-    for batch in _chunks(batches):
+    for batch in text_chunks(batches):
         tokens = _Tokens.of(batch.column("text"))
         keys, first, _ = _templates(tokens, least_tokens)
         yield _keys_per_text(batch, tokens.text_of(first), keys)
 
 
 def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _chunks(batches):
+    for batch in text_chunks(batches):
         tokens = _Tokens.of(batch.column("text"))
         _, first, seeds = _passages(tokens)
         new = np.ones(len(seeds), bool)
@@ -178,7 +174,7 @@ def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows that also have ``seeds``: the passages with one of these."""
-    for batch in _chunks(batches):
+    for batch in text_chunks(batches):
         tokens = _Tokens.of(batch.column("text"))
         keys, first, seeds = _passages(tokens)
         text = tokens.text_of(first)
@@ -297,7 +293,8 @@ def drop_recurring_lines(
 
     @F.arrow_udf("struct<text: string, n_dropped: bigint>")
     def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        parts = [_cut(texts.slice(at, CHUNK_TEXTS), keys.slice(at, CHUNK_TEXTS), least_tokens) for at in range(0, len(texts), CHUNK_TEXTS)]
+        rows = pa.RecordBatch.from_arrays([texts, keys], ["text", "keys"])
+        parts = [_cut(part.column("text"), part.column("keys"), least_tokens) for part in text_chunks(iter([rows]))]
         return pa.concat_arrays(parts) if parts else _cut(texts, keys, least_tokens)
 
     same = docs[id_column].eqNullSafe(dropped["_drop_id"]) & (F.xxhash64(text) == dropped["_drop_hash"])

@@ -36,13 +36,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.llm.chunks import text_chunks
 from clickrank.llm.components import connected_components
 from clickrank.llm.storage import store, text_of
 from clickrank.llm.word_hashes import Words, hash_shingles, hash_words, mix
 
 SMALL_BUCKET = 12
 CENTRAL_MEMBERS = 4
-CHUNK_TEXTS = 2000
 # Shingles are ordered by how often their slot is hit.  Any order gives the same
 # links; slots shared by chance only make for more candidates.
 FREQUENCY_SLOTS = 2**22
@@ -77,42 +77,38 @@ def _set_ids(shingles: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
 
 
 def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, tables: TensoredTables) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK_TEXTS):
-            part = batch.slice(at, CHUNK_TEXTS)
-            shingles = hash_shingles(hash_words(part.column("text")), shingle_words)
-            sizes, set_ids, _ = _set_ids(shingles)
-            filled = sizes > 0
-            keys = np.zeros((part.num_rows, 2 * tables.tables), np.uint64)
-            if filled.any():
-                keys[filled] = tables.short_keys(shingles.hashes, shingles.bounds[:-1][filled])
-            offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("id"),
-                    pa.array(sizes),
-                    pa.array(set_ids),
-                    pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1).view(np.int64))),
-                ],
-                ["id", "n_shingles", "set_id", "keys"],
-            )
+    for part in text_chunks(batches):
+        shingles = hash_shingles(hash_words(part.column("text")), shingle_words)
+        sizes, set_ids, _ = _set_ids(shingles)
+        filled = sizes > 0
+        keys = np.zeros((part.num_rows, 2 * tables.tables), np.uint64)
+        if filled.any():
+            keys[filled] = tables.short_keys(shingles.hashes, shingles.bounds[:-1][filled])
+        offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [
+                part.column("id"),
+                pa.array(sizes),
+                pa.array(set_ids),
+                pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1).view(np.int64))),
+            ],
+            ["id", "n_shingles", "set_id", "keys"],
+        )
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Of the rows (a, b, text_a, text_b), the pairs (a, b) whose full sets are similar enough."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK_TEXTS):
-            part = batch.slice(at, CHUNK_TEXTS)
-            sides = []
-            for side in "ab":
-                _, set_ids, sets = _set_ids(hash_shingles(hash_words(part.column(f"text_{side}")), shingle_words))
-                sides.append((set_ids == part.column(side).to_numpy(), sets))
-            (own_a, sets_a), (own_b, sets_b) = sides
-            linked = own_a & own_b  # an id that repeats with another text brings rows of that text, too
-            for i in np.flatnonzero(linked):
-                both = len(np.intersect1d(sets_a[i], sets_b[i], assume_unique=True))
-                linked[i] = 100 * both >= percent * (len(sets_a[i]) + len(sets_b[i]) - both)
-            yield part.select(["a", "b"]).filter(pa.array(linked))
+    for part in text_chunks(batches):
+        sides = []
+        for side in "ab":
+            _, set_ids, sets = _set_ids(hash_shingles(hash_words(part.column(f"text_{side}")), shingle_words))
+            sides.append((set_ids == part.column(side).to_numpy(), sets))
+        (own_a, sets_a), (own_b, sets_b) = sides
+        linked = own_a & own_b  # an id that repeats with another text brings rows of that text, too
+        for i in np.flatnonzero(linked):
+            both = len(np.intersect1d(sets_a[i], sets_b[i], assume_unique=True))
+            linked[i] = 100 * both >= percent * (len(sets_a[i]) + len(sets_b[i]) - both)
+        yield part.select(["a", "b"]).filter(pa.array(linked))
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -120,34 +116,31 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK_TEXTS):
-            shingles = hash_shingles(hash_words(batch.slice(at, CHUNK_TEXTS).column("text")), shingle_words)
-            slots, hits = np.unique(_slots(shingles.hashes), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(hits)], ["slot", "hits"])
+    for part in text_chunks(batches):
+        shingles = hash_shingles(hash_words(part.column("text")), shingle_words)
+        slots, hits = np.unique(_slots(shingles.hashes), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(hits)], ["slot", "hits"])
 
 
 def _rarest_shingles(
     batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int, frequency: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """For each text, its rarest shingles: so many that every similar enough set has one of them among its own."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK_TEXTS):
-            part = batch.slice(at, CHUNK_TEXTS)
-            sizes, set_ids, sets = _set_ids(hash_shingles(hash_words(part.column("text")), shingle_words))
-            own = np.flatnonzero(set_ids == part.column("set_id").to_numpy())
-            rarest = [
-                sets[i][np.argsort(frequency[_slots(sets[i])], kind="stable")[: sizes[i] + 1 + (-percent * sizes[i] // 100)]]
-                for i in own
-            ]
-            lengths = [len(x) for x in rarest]
-            rows = part.select(["set_id", "component", "members"]).take(pa.array(np.repeat(own, lengths)))
-            places = np.concatenate([np.arange(n) for n in lengths]) if lengths else np.zeros(0, np.int64)
-            shingles = np.concatenate(rarest).view(np.int64) if lengths else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(np.repeat(sizes[own], lengths)), pa.array(places, pa.int64()), pa.array(shingles)],
-                [*rows.schema.names, "n_shingles", "place", "shingle"],
-            )
+    for part in text_chunks(batches):
+        sizes, set_ids, sets = _set_ids(hash_shingles(hash_words(part.column("text")), shingle_words))
+        own = np.flatnonzero(set_ids == part.column("set_id").to_numpy())
+        rarest = [
+            sets[i][np.argsort(frequency[_slots(sets[i])], kind="stable")[: sizes[i] + 1 + (-percent * sizes[i] // 100)]]
+            for i in own
+        ]
+        lengths = [len(x) for x in rarest]
+        rows = part.select(["set_id", "component", "members"]).take(pa.array(np.repeat(own, lengths)))
+        places = np.concatenate([np.arange(n) for n in lengths]) if lengths else np.zeros(0, np.int64)
+        shingles = np.concatenate(rarest).view(np.int64) if lengths else np.zeros(0, np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(np.repeat(sizes[own], lengths)), pa.array(places, pa.int64()), pa.array(shingles)],
+            [*rows.schema.names, "n_shingles", "place", "shingle"],
+        )
 
 
 def _shared_keys(classes: DataFrame, tables: TensoredTables) -> DataFrame:
