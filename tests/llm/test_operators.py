@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import json
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -21,7 +24,7 @@ from clickrank.llm.line_templates import drop_recurring_lines
 from clickrank.llm.near_duplicates import near_duplicate_groups
 from clickrank.llm.sharding import assign_shards
 from clickrank.llm.url_filter import judge_urls, labelled_urls, learn_url_filter
-from clickrank.llm.warc_derivatives import derive_records, write_warc
+from clickrank.llm.warc_derivatives import derive, derive_records, write_warc
 
 WORDS = "river stone über lamp garden seven cloud paper window naïve horse letter engine candle market".split()
 LONG = " ".join(WORDS[i * i % 13] + str(i % 7) for i in range(3000))
@@ -255,7 +258,35 @@ def test_records_refer_to_their_response(spark, tmp_path):
     assert f"Content-Length: {len(text.content.encode())}\r\n" in text.record
     assert records.where("id = 2").count() == 2
     write_warc(records, str(tmp_path / "warc"))
-    assert sum(row.value.startswith("WARC/1.0") for row in spark.read.option("lineSep", "\r\n\r\n").text(str(tmp_path / "warc")).collect()) == 4
+    members = []
+    for file in (tmp_path / "warc").glob("part-*"):
+        left = file.read_bytes()
+        while left:
+            member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            members.append(member.decompress(left).decode())
+            left = member.unused_data
+    assert sorted(members) == sorted(f"{row.record}\r\n\r\n" for row in records.collect())
+
+
+def test_records_keep_digests_and_headers(spark):
+    page = "<title>\r\nline ends\r\n</title>\r\n\r\nkept"
+    answer = f"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nset: x\r\n y\r\nSet-Cookie: b=2\r\n\r\n{page}"
+    frame = spark.createDataFrame([(1, answer, None), (1, answer, "sha1:OWN")], "page_id int, html string, digest string").withColumn("url", F.lit("http://h.test"))
+    records = derive_records(frame, digest_column="digest").collect()
+    own = "sha1:" + base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
+    assert Counter(row.source_digest for row in records) == {own: 2, "sha1:OWN": 2}
+    assert all(f"WARC-Refers-To-Payload-Digest: {row.source_digest}\r\n" in row.record for row in records)
+    about = json.loads(next(row.content for row in records if row.warc_type == "metadata"))
+    assert about["headers"] == {"Set-Cookie": ["a=1", "b=2"], "set": "x y"} and about["title"] == "line ends"
+    assert derive_records(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<title>", "<a <", "<a href ", "<!--", "<p", "</script", "<a title='"])
+def test_long_pages_take_time_in_proportion(part):
+    began = time.perf_counter()
+    derive("http://h.test", part * 100_000, None, "")
+    derive("http://h.test", part * 100_000 + ">", None, "")
+    assert time.perf_counter() - began < 5
 
 
 def test_whole_pipeline(spark, sf0001):
