@@ -50,6 +50,20 @@ def encoder_of(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _encoder_of_pieces(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    """Encodes whatever it is given as one pre-token."""
+    return tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ranks(), special_tokens={})
+
+
+def encode_text(vocabulary: Vocabulary, text: str) -> np.ndarray:
+    try:
+        return encoder_of(vocabulary).encode_to_numpy(text)
+    except ValueError:  # its splitter gives up on about a million white-space characters in a row
+        pieces = _encoder_of_pieces(vocabulary)
+        return np.concatenate([pieces.encode_to_numpy(match[0]) for match in regex.finditer(vocabulary.pattern, text)])
+
+
 @lru_cache(maxsize=2)
 def tokens_by_id(vocabulary: Vocabulary) -> dict[int, bytes]:
     return {rank: token for token, rank in vocabulary.ranks().items()}
@@ -63,9 +77,8 @@ def _lists(values: list, kind: pa.DataType) -> pa.Array:
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, ``text``, by its token ids."""
-    encoder = encoder_of(vocabulary)
     for part in text_chunks(batches):
-        ids = [encoder.encode_to_numpy(text) for text in part.columns[-1].to_pylist()]
+        ids = [encode_text(vocabulary, text) for text in part.columns[-1].to_pylist()]
         yield pa.RecordBatch.from_arrays([*part.columns[:-1], _lists(ids, pa.int32())], [*part.schema.names[:-1], "token_ids"])
 
 

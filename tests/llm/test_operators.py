@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from clickrank.llm import byte_prediction, near_duplicates, queries
@@ -200,6 +201,18 @@ def test_tokens_equal_those_of_whole_texts_however_they_are_cut(docs, none):
     assert encode_texts(none, vocabulary).count() == 0
 
 
+def test_tokens_equal_the_tokenizer_s_even_for_endless_white_space(spark, docs):
+    vocabulary = queries.multilingual_vocabulary()
+    plain = tiktoken.Encoding("plain", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    found = by_id(encode_texts(docs, vocabulary))
+    assert all(found[i].token_ids == plain.encode_ordinary(text or "") for i, text in enumerate(TEXTS))
+    parts = ["one", " " * 1_199_999, " two", "\n" * 1_199_999, "\n", "3"]
+    row = encode_texts(spark.createDataFrame([(1, "".join(parts))], "doc_id int, text string"), vocabulary).first()
+    ranks = {vocabulary.ranks()[b" "], vocabulary.ranks()[b"\n"]}
+    assert bytes(decode_ids(spark.createDataFrame([row]), vocabulary).first().decoded).decode() == "".join(parts)
+    assert [i for i in row.token_ids if i not in ranks][-1:] == plain.encode_ordinary("3")
+
+
 def test_recurring_lines(spark, none):
     rows = [(i, f"Own text number{i} of this page\nCopyright 20{i:02d} by Some Company, all rights reserved\nok", "x") for i in range(12)]
     rows += [(50, None, "x"), (51, "", "x"), (None, rows[0][1], "x")]
