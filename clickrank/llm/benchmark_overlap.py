@@ -52,8 +52,9 @@ def _with_rarest_word(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """``windows`` with their rarest corpus word as ``word`` and its 0-based place as ``place``."""
     vocabulary = windows.select(F.explode("words").alias("word")).distinct()
     # Counted before they are joined, so that a frequent word leaves each task as one row.
+    # (Spark would move a semi join below the count.)
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.join(vocabulary, "word", "left_semi")
+    counts = counts.join(vocabulary, "word")
     placed = windows.select("item_id", "words", F.posexplode("words").alias("place", "word"))
     return (
         placed.join(counts, "word", "left")
