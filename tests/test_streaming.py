@@ -16,10 +16,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.operators.ingest import behavior_events
+from clickrank.operators.window_counts import sliding_window_counts
 from clickrank.streaming import jobs
 from clickrank.streaming.__main__ import main
 from clickrank.streaming.sources import line_file_stream
-from tests.rows import DAY0, F1_LINES, minute
+from tests.rows import DAY0, F1_LINES, lines_df, minute
 
 END = f"0,0,0,buy,{DAY0 + 86_400}"
 
@@ -72,6 +74,16 @@ def test_end_of_input_closes_every_window_and_non_matching_rows_advance_time(spa
     assert len({r.window_end_ms for r in rows}) == 13
 
 
+def test_dropped_rows_are_reported_per_window(spark):
+    # Two files later, the first late row misses all its 12 windows, the second those that end by minute 200.
+    batches = [[pv(1, 0), pv(1, 200)], [pv(1, 200)], [pv(2, 1), pv(2, 150)], [END]]
+    out = run(spark, jobs.window_event_counts_stream, replay(batches))
+    events = behavior_events(lines_df(spark, [line for batch in batches for line in batch]))
+    found = jobs.late_event_report(sliding_window_counts(events, []), read(spark, out)).where(F.col("window_end_ms") <= minute(1000))
+    expected = [(minute(m), 2, 1, 1) for m in range(5, 61, 5)] + [(minute(m), 1, 0, 1) for m in range(155, 201, 5)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def windows_of(spark, out, item):
     rows = read(spark, out).where(F.col("item_id") == item).collect()
     return sorted(r.window_end_ms for r in rows)
