@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank.sources.topics import read_topic
-from clickrank.streaming import jobs
+from clickrank.streaming import jobs, shoppers
 from clickrank.streaming.sources import line_file_stream, text_file_stream, topic_record_stream
 
 LINE_JOBS: dict[str, Callable[..., StreamingQuery]] = {
@@ -34,6 +34,8 @@ TOPIC_JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "topic_item_window_counts": jobs.item_window_counts_topic_stream,
     "topic_hot_items": jobs.hot_items_topic_stream,
     "hot_items_report": jobs.hot_items_topic_report,
+    "cart_reminders": shoppers.cart_reminders_stream,
+    "credited_purchases": shoppers.credited_purchases_stream,
 }
 
 
