@@ -63,15 +63,15 @@ def split_response(block: str) -> tuple[str, dict[str, str | list[str]], str]:
     return status, {name: found[0] if len(found) == 1 else found for name, found in values.items()}, body
 
 
-def _with_whole_tags(page: str) -> tuple[str, str]:
-    """``page`` up to its last ``>``, where every tag that begins also ends, and the rest."""
+def _visible(body: str) -> tuple[str, str]:
+    """``body`` without scripts and the like up to its last ``>``, where every tag that begins also ends, and the rest."""
+    page = UNSEEN.sub(" ", body)
     cut = page.rfind(">") + 1
     return page[:cut], page[cut:]
 
 
-def page_text(body: str) -> str:
+def _text(tagged: str, rest: str) -> str:
     """The text a reader sees, one line per block element."""
-    tagged, rest = _with_whole_tags(UNSEEN.sub(" ", body))
     text = TAG.sub("", BREAK.sub("\n", tagged)) + rest
     lines = (SPACES.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
@@ -121,11 +121,11 @@ def derive(url: str, block: str, record_id: str | None, date: str, payload_diges
     status, headers, body = split_response(block)
     source = {"url": url, "digest": payload_digest or digest(body.encode()), "date": date}
     source["record_id"] = record_id or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, url + source['digest'])}>"
-    page, _ = _with_whole_tags(UNSEEN.sub(" ", body))
+    page, rest = _visible(body)
     about = {"status": status, "headers": headers, "payload_digest": source["digest"], "title": _title(page), "links": _links(page, url)}
     return [
         _record("metadata", "application/json", json.dumps(about, ensure_ascii=False), source),
-        _record("conversion", "text/plain", page_text(body), source),
+        _record("conversion", "text/plain", _text(page, rest), source),
     ]
 
 
