@@ -1,29 +1,20 @@
-"""Reading corpus tables, and cutting long plans at a stored table."""
+"""Reading corpus tables and their columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.sources.sinks import new_run_dir
+from clickrank.sources.sinks import store
 from clickrank.sources.tables import table_path
 
+__all__ = ["free_name", "read_table", "store", "text_of"]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back from there.
-
-    Later steps then read the table instead of running the plan again, also
-    after an executor is lost.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}
