@@ -12,9 +12,12 @@ A template that enough documents have is dropped from all of them but the
 first, so that no text is lost altogether.
 
 Passages of 50 words or more are dropped wherever they stand, word for word,
-from the second document on.  To compare few of them, each passage is first
-looked up by the smallest fingerprint of the short runs in it, which is the
-same in every document that has the passage.
+from the second document on.  Each passage has a seed, the smallest fingerprint
+of the short runs in it, which is the same in every document that has the
+passage.  Neighbouring passages with one seed form a stretch, and stretches are
+compared first.  A document that isn't the first with a stretch loses all of it.
+Single passages are compared only where a seed has different stretches, and only
+in the first document of each.
 """
 
 from __future__ import annotations
@@ -127,59 +130,75 @@ def _templates(tokens: _Tokens, least_tokens: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(keys), np.concatenate(firsts), np.concatenate(ends)
 
 
-def _passages(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first token and seed of each run of ``PASSAGE_TOKENS`` tokens inside one text."""
-    n = len(tokens.starts)
-    if n < PASSAGE_TOKENS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = _Runs(tokens.hashes)
-    at = np.arange(n - SEED_TOKENS + 1)
-    seeds, width, wanted = runs(at, at + SEED_TOKENS), 1, PASSAGE_TOKENS - SEED_TOKENS + 1
-    while width < wanted:  # the smallest of ever more neighbours
-        step = min(width, wanted - width)
-        seeds = np.minimum(seeds[:-step], seeds[step:])
-        width += step
-    first = np.arange(n - PASSAGE_TOKENS + 1)
-    first = first[first + PASSAGE_TOKENS <= np.repeat(tokens.bounds[1:], np.diff(tokens.bounds))[first]]
-    return runs(first, first + PASSAGE_TOKENS), first, seeds[first]
-
-
-def _keys_per_text(batch: pa.RecordBatch, text: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """Rows (id, text_hash, key), each key once per text."""
+@dataclass
+class _Passages:
+    """Each run of ``PASSAGE_TOKENS`` tokens inside one text, and the stretches of neighbours with one seed."""
+
+    runs: _Runs
+    first: np.ndarray
+    begin: np.ndarray  # of each stretch, as are those below
+    end: np.ndarray
+    seeds: np.ndarray
+    n_passages: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: _Tokens) -> _Passages:
+        n, runs, none = len(tokens.starts), _Runs(tokens.hashes), np.zeros(0, np.int64)
+        if n < PASSAGE_TOKENS:
+            return cls(runs, none, none, none, none.astype(np.uint64), none)
+        at = np.arange(n - SEED_TOKENS + 1)
+        seeds, width, wanted = runs(at, at + SEED_TOKENS), 1, PASSAGE_TOKENS - SEED_TOKENS + 1
+        while width < wanted:  # the smallest of ever more neighbours
+            step = min(width, wanted - width)
+            seeds = np.minimum(seeds[:-step], seeds[step:])
+            width += step
+        first = np.arange(n - PASSAGE_TOKENS + 1)
+        first = first[first + PASSAGE_TOKENS <= np.repeat(tokens.bounds[1:], np.diff(tokens.bounds))[first]]
+        seeds = seeds[first]
+        new = np.ones(len(first), bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (np.diff(first) > 1)
+        at = np.flatnonzero(new)
+        n_passages = np.diff(np.append(at, len(first)))
+        return cls(runs, first, first[at], first[at] + n_passages - 1 + PASSAGE_TOKENS, seeds[at], n_passages)
+
+    def stretch_keys(self) -> np.ndarray:
+        return self.runs(self.begin, self.end)
+
+    def keys(self, first: np.ndarray) -> np.ndarray:
+        return self.runs(first, first + PASSAGE_TOKENS)
+
+
+def _keys_per_text(batch: pa.RecordBatch, text: np.ndarray, keys: np.ndarray, seeds: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows (id, text_hash, key, seed), each key once per text."""
     order = np.lexsort((keys, text))
     text, keys = text[order], keys[order]
     new = np.ones(len(keys), bool)
     new[1:] = (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])
     at = pa.array(text[new])
+    seed = pa.nulls(len(at), pa.int64()) if seeds is None else pa.array(seeds[order][new].view(np.int64))
     return pa.RecordBatch.from_arrays(
-        [batch.column("id").take(at), batch.column("text_hash").take(at), pa.array(keys[new].view(np.int64))], ["id", "text_hash", "key"]
+        [batch.column("id").take(at), batch.column("text_hash").take(at), pa.array(keys[new].view(np.int64)), seed], ["id", "text_hash", "key", "seed"]
     )
 
 
-def _find_templates(batches: Iterator[pa.RecordBatch], least_tokens: int) -> Iterator[pa.RecordBatch]:
+def _find_parts(batches: Iterator[pa.RecordBatch], least_tokens: int) -> Iterator[pa.RecordBatch]:
+    """The templates, which have no seed, and the stretches of each text."""
     for batch in text_chunks(batches):
         tokens = _Tokens.of(batch.column("text"))
         keys, first, _ = _templates(tokens, least_tokens)
         yield _keys_per_text(batch, tokens.text_of(first), keys)
-
-
-def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches):
-        tokens = _Tokens.of(batch.column("text"))
-        _, first, seeds = _passages(tokens)
-        new = np.ones(len(seeds), bool)
-        new[1:] = (seeds[1:] != seeds[:-1]) | (np.diff(first) > 1)
-        yield _keys_per_text(batch, tokens.text_of(first[new]), seeds[new])
+        passages = _Passages.of(tokens)
+        yield _keys_per_text(batch, tokens.text_of(passages.begin), passages.stretch_keys(), passages.seeds)
 
 
 def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows that also have ``seeds``: the passages with one of these."""
+    """Of rows that also have ``stretches``: the passages in these."""
     for batch in text_chunks(batches):
         tokens = _Tokens.of(batch.column("text"))
-        keys, first, seeds = _passages(tokens)
-        text = tokens.text_of(first)
-        hit = _is_wanted(text, seeds, batch.column("seeds"))
-        yield _keys_per_text(batch, text[hit], keys[hit])
+        passages = _Passages.of(tokens)
+        wanted = _is_wanted(tokens.text_of(passages.begin), passages.stretch_keys(), batch.column("stretches"))
+        first = passages.first[np.repeat(wanted, passages.n_passages)]
+        yield _keys_per_text(batch, tokens.text_of(first), passages.keys(first))
 
 
 def _is_wanted(text: np.ndarray, keys: np.ndarray, wanted: pa.Array) -> np.ndarray:
@@ -196,8 +215,12 @@ def _cut(texts: pa.Array, dropped_keys: pa.Array, least_tokens: int) -> pa.Array
     """Each text without the parts that have one of its keys, and how many lines went with them."""
     tokens = _Tokens.of(texts)
     edges = np.zeros(len(tokens.starts) + 1, np.int64)
-    passages, begin, _ = _passages(tokens)
-    for keys, first, end in (_templates(tokens, least_tokens), (passages, begin, begin + PASSAGE_TOKENS)):
+    passages = _Passages.of(tokens)
+    for keys, first, end in (
+        _templates(tokens, least_tokens),
+        (passages.stretch_keys(), passages.begin, passages.end),
+        (passages.keys(passages.first), passages.first, passages.first + PASSAGE_TOKENS),
+    ):
         hit = _is_wanted(tokens.text_of(first), keys, dropped_keys)
         edges += np.bincount(first[hit], minlength=len(edges)) - np.bincount(end[hit], minlength=len(edges))
     dropped = np.cumsum(edges[:-1]) > 0
@@ -249,20 +272,26 @@ def _keys_of_texts(keys: DataFrame, name: str) -> DataFrame:
     return lists.withColumnsRenamed({"id": "key_id", "text_hash": "key_hash"})
 
 
-def _recurring_passages(texts: DataFrame, kind: str) -> DataFrame:
-    """Rows (id, text_hash, key) of the passages to drop."""
-    seeds = store(texts.mapInArrow(_find_seeds, kind), "passage-seeds")
-    often = store(seeds.groupBy("key").count().where("count > 1").select("key"), "frequent-seeds")
-    wanted = _keys_of_texts(seeds.join(often, "key"), "seeds")
-    some = texts.join(wanted, _same_text(texts, wanted)).select("id", "text_hash", "text", "seeds")
-    passages = store(some.mapInArrow(_find_passages, kind), "passages")
+def _recurring_passages(texts: DataFrame, stretches: DataFrame, kind: str) -> DataFrame:
+    """Rows (id, text_hash, key) of the stretches and single passages to drop."""
+    often = store(stretches.groupBy("seed").count().where("count > 1").select("seed"), "frequent-seeds")
+    rows = store(stretches.join(often, "seed"), "stretches-of-frequent-seeds")
+    owners = store(rows.groupBy("seed", "key").agg(F.min("id").alias("first_id")), "first-with-stretch")
+    owned = rows.join(owners, ["seed", "key"]).withColumn("is_first", F.col("id").eqNullSafe(F.col("first_id")))
+    owned = store(owned.select("id", "text_hash", "key", "seed", "is_first"), "owned-stretches")
+
+    varied = owners.groupBy("seed").count().where("count > 1").select("seed")
+    wanted = _keys_of_texts(owned.where("is_first").join(varied, "seed"), "stretches")
+    some = texts.join(wanted, _same_text(texts, wanted)).select("id", "text_hash", "text", "stretches")
+    passages = store(some.mapInArrow(_find_passages, kind).drop("seed"), "passages")
     recurring = (
         passages.groupBy("key")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count_if(F.col("id").isNull()).alias("without_id"))
         .where("first_id < last_id OR first_id IS NOT NULL AND without_id > 0")
         .select("key", "first_id")
     )
-    return passages.join(store(recurring, "recurring-passages"), "key").where("NOT id <=> first_id").select("id", "text_hash", "key")
+    single = passages.join(store(recurring, "recurring-passages"), "key").where("NOT id <=> first_id")
+    return owned.where("NOT is_first").select("id", "text_hash", "key").unionByName(single.select("id", "text_hash", "key"))
 
 
 def drop_recurring_lines(
@@ -286,10 +315,14 @@ def drop_recurring_lines(
     n_lines, n_dropped = free_name(docs, "n_lines"), free_name(docs, "n_dropped")
     text = text_of(docs, text_column)
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    kind = f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint, key bigint"
-    templates = store(texts.mapInArrow(lambda batches: _find_templates(batches, least_tokens), kind), "line-templates")
-    dropped = _recurring_keys(templates, least_documents, "templates").unionByName(_recurring_passages(texts, kind))
-    dropped = _keys_of_texts(dropped, "_drop_keys").withColumnsRenamed({"key_id": "_drop_id", "key_hash": "_drop_hash"})
+    kind = f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint, key bigint, seed bigint"
+    parts = store(texts.mapInArrow(lambda batches: _find_parts(batches, least_tokens), kind), "text-parts")
+    templates = parts.where("seed IS NULL").drop("seed")
+    dropped = _recurring_keys(templates, least_documents, "templates").unionByName(
+        _recurring_passages(texts, parts.where("seed IS NOT NULL"), kind)
+    )
+    drop_id, drop_hash, drop_keys, left = (free_name(docs, name) for name in ("_drop_id", "_drop_hash", "_drop_keys", "_left"))
+    dropped = _keys_of_texts(dropped, drop_keys).withColumnsRenamed({"key_id": drop_id, "key_hash": drop_hash})
 
     @F.arrow_udf("struct<text: string, n_dropped: bigint>")
     def cut(texts: pa.Array, keys: pa.Array) -> pa.Array:
@@ -297,14 +330,14 @@ def drop_recurring_lines(
         parts = [_cut(part.column("text"), part.column("keys"), least_tokens) for part in text_chunks(iter([rows]))]
         return pa.concat_arrays(parts) if parts else _cut(texts, keys, least_tokens)
 
-    same = docs[id_column].eqNullSafe(dropped["_drop_id"]) & (F.xxhash64(text) == dropped["_drop_hash"])
-    recurs = F.col("_drop_keys").isNotNull()
+    same = docs[f"`{id_column}`"].eqNullSafe(dropped[drop_id]) & (F.xxhash64(text) == dropped[drop_hash])
+    recurs = F.col(drop_keys).isNotNull()
     return (
         docs.join(dropped, same, "left")
-        .withColumn("_left", cut(F.when(recurs, text).otherwise(""), F.coalesce("_drop_keys", F.array().cast("array<bigint>"))))
-        .withColumns({n_lines: F.size(F.split(text, "\n")).cast("bigint"), n_dropped: F.col("_left.n_dropped")})
-        .withColumn(text_column, F.when(recurs, F.col("_left.text")).otherwise(F.col(f"`{text_column}`")))
-        .drop("_drop_id", "_drop_hash", "_drop_keys", "_left"),
+        .withColumn(left, cut(F.when(recurs, text).otherwise(""), F.coalesce(drop_keys, F.array().cast("array<bigint>"))))
+        .withColumns({n_lines: F.size(F.split(text, "\n")).cast("bigint"), n_dropped: F.col(f"{left}.n_dropped")})
+        .withColumn(text_column, F.when(recurs, F.col(f"{left}.text")).otherwise(F.col(f"`{text_column}`")))
+        .drop(drop_id, drop_hash, drop_keys, left),
         n_lines,
         n_dropped,
     )
