@@ -24,13 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.chunks import text_chunks
+from clickrank.llm.chunks import CHUNK_BYTES, text_chunks
 from clickrank.llm.storage import free_name, store, text_of
 from clickrank.llm.word_hashes import find_words, mix, text_bytes
 
@@ -44,18 +45,29 @@ _FIELD = np.uint64(1)  # stands for any token with a digit
 _ENDS_SENTENCE, _CLOSES = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?")] = True
 _CLOSES[list(b"\"')]")] = True
-_IS_DIGIT, _IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
-_IS_DIGIT[0x30:0x3A] = True
-_IS_LETTER[0x41:0x5B] = _IS_LETTER[0x61:0x7B] = _IS_LETTER[0x80:] = True
+_DIGIT, _LETTER = 1, 2
+_KIND = np.zeros(256, np.uint8)
+_KIND[0x30:0x3A] = _DIGIT
+_KIND[0x41:0x5B] = _KIND[0x61:0x7B] = _KIND[0x80:] = _LETTER
+
+
+def _powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the base and of its inverse."""
+    return _whole_powers(CHUNK_BYTES + 1)[:, :n] if n <= CHUNK_BYTES + 1 else _whole_powers.__wrapped__(n)
+
+
+@lru_cache(1)
+def _whole_powers(n: int) -> np.ndarray:
+    powers = np.repeat(np.array([[_BASE], [_INVERSE]], np.uint64), n, axis=1)
+    powers[:, 0] = 1
+    return np.cumprod(powers, axis=1, dtype=np.uint64)
 
 
 class _Runs:
     """Fingerprints of any runs of ``values``, from one running sum."""
 
     def __init__(self, values: np.ndarray):
-        powers = np.repeat(np.array([[_BASE], [_INVERSE]], np.uint64), len(values) + 1, axis=1)
-        powers[:, 0] = 1
-        powers = np.cumprod(powers, axis=1, dtype=np.uint64)
+        powers = _powers(len(values) + 1)
         self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[0, :-1], dtype=np.uint64)))
         self.shift = powers[1]
 
@@ -89,7 +101,11 @@ class _Tokens:
         return cls(data, text_bounds, found.starts, ends, found.bounds, line_of_byte, _Runs(_OF_BYTE[data])(found.starts, ends))
 
     def text_of(self, token: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, token, side="right") - 1
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))[token]
+
+    @cached_property
+    def runs(self) -> _Runs:
+        return _Runs(self.hashes)
 
 
 def _templates(tokens: _Tokens, least_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,14 +119,14 @@ def _templates(tokens: _Tokens, least_tokens: int) -> tuple[np.ndarray, np.ndarr
     closed = _ENDS_SENTENCE[last] | (_CLOSES[last] & _ENDS_SENTENCE[before])
     lines = np.flatnonzero(new_line)
     sentences = np.flatnonzero(new_line | np.concatenate(([True], closed[:-1])))
-    parts = np.unique(np.concatenate([np.stack((at, np.append(at[1:], n)), axis=1) for at in (lines, sentences)]), axis=0)
-    first, end = parts[parts[:, 1] - parts[:, 0] >= least_tokens].T
+    parts = np.unique(np.concatenate([at * (n + 1) + np.append(at[1:], n) for at in (lines, sentences)]))
+    first, end = parts // (n + 1), parts % (n + 1)
+    first, end = first[end - first >= least_tokens], end[end - first >= least_tokens]
 
-    digits, letters = _sums(_IS_DIGIT[tokens.data]), _sums(_IS_LETTER[tokens.data])
-    field = digits[tokens.ends] > digits[tokens.starts]
-    word = ~field & (letters[tokens.ends] > letters[tokens.starts])
-    fields, words = _sums(field), _sums(word)
-    exact, masked = _Runs(tokens.hashes), _Runs(np.where(field, _FIELD, tokens.hashes))
+    kinds = np.bitwise_or.reduceat(_KIND[tokens.data], tokens.starts)  # only white space lies between tokens
+    field = (kinds & _DIGIT) > 0
+    fields, words = _sums(field), _sums(kinds == _LETTER)
+    exact, masked = tokens.runs, _Runs(np.where(field, _FIELD, tokens.hashes))
 
     size = end - first
     split = first + LEADING_TOKENS + (size - LEADING_TOKENS + 1) // 2
@@ -143,7 +159,7 @@ class _Passages:
 
     @classmethod
     def of(cls, tokens: _Tokens) -> _Passages:
-        n, runs, none = len(tokens.starts), _Runs(tokens.hashes), np.zeros(0, np.int64)
+        n, runs, none = len(tokens.starts), tokens.runs, np.zeros(0, np.int64)
         if n < PASSAGE_TOKENS:
             return cls(runs, none, none, none, none.astype(np.uint64), none)
         at = np.arange(n - SEED_TOKENS + 1)
@@ -204,11 +220,17 @@ def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _is_wanted(text: np.ndarray, keys: np.ndarray, wanted: pa.Array) -> np.ndarray:
     """Whether each key is in its text's list in ``wanted``."""
     owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-    return np.isin(_in_text(text, keys), _in_text(owner, wanted.flatten().to_numpy().view(np.uint64)))
+    listed, ours = _in_text(owner, wanted.flatten().to_numpy().view(np.uint64)), _in_text(text, keys)
+    # Most keys aren't listed, and their leading bits tell.
+    leading = np.zeros(1 << 18, bool)
+    leading[listed >> np.uint64(46)] = True
+    hit = leading[ours >> np.uint64(46)]
+    hit[hit] = np.isin(ours[hit], listed)
+    return hit
 
 
 def _in_text(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return mix(text.astype(np.uint64) + np.uint64(1)) ^ keys
+    return mix(np.arange(1, text.max(initial=0) + 2, dtype=np.uint64))[text] ^ keys
 
 
 def _cut(texts: pa.Array, dropped_keys: pa.Array, least_tokens: int) -> pa.Array:
@@ -231,12 +253,16 @@ def _cut(texts: pa.Array, dropped_keys: pa.Array, least_tokens: int) -> pa.Array
     n_tokens = np.bincount(line, minlength=line_bounds[-1])
     gone = (n_tokens > 0) & (np.bincount(line[dropped], minlength=line_bounds[-1]) == n_tokens)
     keep = ~gone[line_of_byte]
-    if len(line):
+    if dropped.any():
         # What follows a token up to the next one goes with it, except for the line's end and the next line's indentation.
-        is_start = np.zeros(len(data), np.int64)
-        is_start[tokens.starts] = 1
-        owner = np.maximum(np.cumsum(is_start) - 1, 0)
-        keep &= ~(dropped[owner] & (line[owner] == line_of_byte) & (data != 10) & (np.arange(len(data)) >= tokens.starts[owner]))
+        at = np.flatnonzero(dropped)
+        breaks = np.append(np.flatnonzero(data == 10), len(data))
+        stop = np.minimum(np.append(tokens.starts, len(data))[at + 1], breaks[np.searchsorted(breaks, tokens.ends[at])])
+        stop = np.minimum(stop, tokens.text_bounds[tokens.text_of(at) + 1])
+        change = np.zeros(len(data) + 1, np.int8)
+        change[tokens.starts[at]] += 1
+        change[stop] -= 1
+        keep &= np.cumsum(change[:-1], dtype=np.int8) == 0
     # A text whose last line is gone ends without the line break before it.
     kept = np.flatnonzero(keep)
     final = np.searchsorted(kept, tokens.text_bounds[1:]) - 1

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import math
+import random
 import re
 import time
 import zlib
@@ -248,6 +249,28 @@ def test_long_passages_are_dropped_from_the_second_document_on(spark):
     assert found == {1: (rows[0][1], 0), 2: ("three four five\nsix", 0), 3: ("seven", 1), 4: (rows[3][1], 0), None: ("", 1)}
 
 
+def test_passages_equal_brute_force(spark):
+    rng = random.Random(5)
+    pieces = [[f"{rng.choice(WORDS)}{rng.randrange(10**6)}" for _ in range(rng.choice((20, 45, 70, 130)))] for _ in range(8)]
+    tokens = [(i // 2 if i < 4 else i, sum(rng.choices(pieces, k=rng.randrange(1, 6)), [])) for i in range(40)]
+    tokens += [(40, ["again"] * 300), (41, ["again"] * 70 + ["end"]), (None, tokens[7][1]), (7, tokens[7][1])]
+    order = {doc_id: math.inf if doc_id is None else doc_id for doc_id, _ in tokens}
+    first = {}
+    for doc_id, words in tokens:
+        for i in range(len(words) - 49):
+            passage = tuple(words[i : i + 50])
+            first[passage] = min(first.get(passage, math.inf), order[doc_id])
+    expected = []
+    for doc_id, words in tokens:
+        gone = {i + j for i in range(len(words) - 49) if first[tuple(words[i : i + 50])] != order[doc_id] for j in range(50)}
+        expected.append((doc_id, [word for i, word in enumerate(words) if i not in gone]))
+    frame = spark.createDataFrame([(doc_id, " ".join(words), 1) for doc_id, words in tokens], "doc_id bigint, text string, _left int")
+    # So many documents that no template recurs: only passages count here.
+    cleaned = drop_recurring_lines(frame, least_documents=100)[0]
+    assert cleaned.columns[:3] == frame.columns
+    assert Counter((row.doc_id, *row.text.split()) for row in cleaned.collect()) == Counter((doc_id, *words) for doc_id, words in expected)
+
+
 def test_url_verdicts(spark):
     # The last two hosts are not in the training table.
     urls = ["HTTP://A.Example.NET/en/1?x", "http://a.example.net", "x://example.com/de/", None, "no address", "http://casino-bets-online.example.com/en", "http://gardening-weather.example.com/en"]
