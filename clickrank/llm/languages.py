@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 CHUNK_TEXTS = 500
 BATCH_BYTES = 6 * 2**20  # of texts that advance side by side on their best paths
+PIECE_WORDS = 1 << 14  # of a long text, which advance like a text of their own
 # First bytes of UTF-8 sequences, by the script of most letters they begin.  A word with several has the last of them.
 SCRIPTS = {
     "Other": [(0xDC, 0xDF), (0xEE, 0xF4)],
@@ -123,15 +124,23 @@ def learn_languages(labelled: DataFrame, *, text_column: str = "text", language_
     return LanguageModel(languages, np.ascontiguousarray(scores), (share >= 0.01).T)
 
 
-def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """For each word its label on its text's best path; texts advance side by side, word by word."""
-    counts = np.diff(bounds)
+def _side_by_side(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of pieces, longest first, and how many of them have a first, second, ... word."""
     order = np.argsort(-counts, kind="stable")
-    starts, counts = bounds[:-1][order], counts[order]
+    return order, np.searchsorted(-counts[order], -np.arange(1, counts.max(initial=0) + 1), side="right")
+
+
+def _paths(scores: np.ndarray, bounds: np.ndarray, penalty: float, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Each word's label on its piece's best path.
+
+    ``before`` is the label of the word before each piece and ``last`` that of
+    its last word; -1 leaves them open.
+    """
+    order, active = _side_by_side(np.diff(bounds))
+    starts, before, last = bounds[:-1][order], before[order], last[order]
     came_from = np.zeros(scores.shape, np.int8 if scores.shape[1] < 128 else np.int32)
-    active = np.searchsorted(-counts, -np.arange(1, counts.max(initial=0) + 1), side="right")
-    best = np.zeros((len(counts), scores.shape[1]), np.float32)
     own = np.arange(scores.shape[1])
+    best = np.where((before[:, None] < 0) | (before[:, None] == own), 0, -penalty).astype(np.float32)
     for step, n in enumerate(active):
         now = best[:n]
         if step:
@@ -143,7 +152,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
             now -= now.max(axis=1, keepdims=True)
         best[:n] = now + scores[starts[:n] + step]
     labels = np.zeros(len(scores), np.int64)
-    state = best.argmax(axis=1)
+    state = np.where(last < 0, best.argmax(axis=1), last)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at = starts[:n] + step
@@ -153,6 +162,58 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     return labels
 
 
+def _ways_through(scores: np.ndarray, starts: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+    """Per piece, the best score from each label before it to each label of its last word, less one constant."""
+    order, active = _side_by_side(counts)
+    starts, n_labels = starts[order], scores.shape[1]
+    best = np.tile((np.eye(n_labels, dtype=np.float32) - 1) * np.float32(penalty), (len(starts), 1, 1))
+    for step, n in enumerate(active):
+        now = best[:n]
+        if step:
+            now = np.maximum(now, now.max(axis=2, keepdims=True) - penalty)
+            now -= now.max(axis=(1, 2), keepdims=True)
+        best[:n] = now + scores[starts[:n] + step][:, None]
+    ways = np.empty_like(best)
+    ways[order] = best
+    return ways
+
+
+def _labels_at_ends(ways: np.ndarray) -> list[int]:
+    """The labels of the last words of a text's pieces on the best path through all of them."""
+    best, came_from = ways[0].max(axis=0), []
+    for way in ways[1:]:
+        through = best[:, None] + way
+        came_from.append(through.argmax(axis=0))
+        best = through.max(axis=0)
+        best -= best.max()
+    labels = [int(best.argmax())]
+    for label_before in reversed(came_from):
+        labels.append(int(label_before[labels[-1]]))
+    return labels[::-1]
+
+
+def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float, *, piece_words: int = PIECE_WORDS) -> np.ndarray:
+    """For each word its label on its text's best path.
+
+    Texts advance side by side, word by word.  Longer texts are cut into pieces
+    that do so as well: first the best ways through each piece are found for
+    every label before it, which settles the labels where pieces meet.
+    """
+    n_pieces = np.maximum(-(-np.diff(bounds) // piece_words), 1)
+    first = np.concatenate(([0], np.cumsum(n_pieces)))
+    text = np.repeat(np.arange(len(n_pieces)), n_pieces)
+    cuts = np.append(bounds[text] + (np.arange(len(text)) - first[text]) * piece_words, bounds[-1])
+    before, last = np.full((2, len(text)), -1)
+    several = np.flatnonzero(n_pieces[text] > 1)
+    ways = _ways_through(scores, cuts[several], np.diff(cuts)[several], penalty)
+    at = 0
+    for i in np.flatnonzero(n_pieces > 1):
+        last[first[i] : first[i + 1]] = _labels_at_ends(ways[at : at + n_pieces[i]])
+        before[first[i] + 1 : first[i + 1]] = last[first[i] : first[i + 1] - 1]
+        at += n_pieces[i]
+    return _paths(scores, cuts, penalty, before, last)
+
+
 def _has_letters(text: str) -> bool:
     return any(map(str.isalpha, text))
 

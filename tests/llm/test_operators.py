@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import json
 import math
 import random
@@ -12,6 +13,7 @@ import time
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from clickrank.llm.benchmark_overlap import benchmark_overlap
 from clickrank.llm.byte_bpe import decode_ids, encode_texts
 from clickrank.llm.components import connected_components
 from clickrank.llm.exact_duplicates import mark_copies
-from clickrank.llm.languages import identify_languages, learn_languages
+from clickrank.llm.languages import best_path, identify_languages, learn_languages
 from clickrank.llm.line_templates import drop_recurring_lines
 from clickrank.llm.near_duplicates import near_duplicate_groups
 from clickrank.llm.sharding import assign_shards
@@ -175,6 +177,26 @@ def test_languages_of_mixed_text(spark, none):
     assert identify_languages(labelled.withColumn("doc_id", F.lit(1)), learn_languages(labelled.limit(0))).first().lang_pred == "und"
 
 
+@pytest.mark.parametrize("piece_words", [1, 3, 1000])
+def test_best_path_scores_highest(piece_words):
+    rng = np.random.default_rng(5)
+    counts = [6, 0, 1, 7, 4]
+    bounds = np.concatenate(([0], np.cumsum(counts)))
+    scores = (rng.normal(size=(bounds[-1], 3)) * 4).astype(np.float32)
+    labels = best_path(scores, bounds, 5.0, piece_words=piece_words).tolist()
+    for first, end in zip(bounds, bounds[1:]):
+        def total(path):
+            return sum(scores[first + i, k] for i, k in enumerate(path)) - 5.0 * sum(a != b for a, b in zip(path, path[1:]))
+        assert tuple(labels[first:end]) == max(itertools.product(range(3), repeat=end - first), key=total)
+
+
+def test_language_of_a_very_long_text(spark):
+    labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string")
+    text = "the dog and the cat " * 60_000 + "die Katze und der Hund " * 50_000
+    row = identify_languages(spark.createDataFrame([(1, text)], "doc_id int, text string"), learn_languages(labelled)).first()
+    assert row.lang_pred == "de" and [tuple(span) for span in row.spans] == [(0, "en"), (300_000, "de")]
+
+
 def test_every_script_has_a_language(spark):
     texts = ["ދިވެހި ބަސް", "ܠܫܢܐ ܣܘܪܝܝܐ", "ߒߞߏ", "𞤀𞤣𞤤𞤢𞤥", "Ｆｕｌｌ ｗｉｄｔｈ", "ﺍﻟﻌﺮﺑﻴﺔ", "ʻ", "ª"]
     labelled = spark.createDataFrame([(i, text, f"l{i}") for i, text in enumerate(texts)], "doc_id int, text string, lang string")
