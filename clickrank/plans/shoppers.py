@@ -63,16 +63,20 @@ def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows (item_id, viewers, carters, buyers, buy_rate).  The steps may be any time apart.
     """
     pair = "OVER (PARTITION BY user_id, item_id)"
+    events = _with_seconds(valid_behavior_events(spark, data_dir)).where(F.col("behavior").isin("pv", "cart", "buy"))
+    # Of views only the first matters and of purchases only the last, so the rest needn't be shuffled.
+    steps = events.groupBy("user_id", "item_id", "behavior", F.expr("if(behavior = 'cart', ts_s, NULL)").alias("carted_s")).agg(
+        F.min("ts_s").alias("first_s"), F.max("ts_s").alias("last_s")
+    )
     return (
-        _steps(spark, data_dir)
-        .selectExpr(
-            "*", f"min(if(behavior = 'pv', ts_s, NULL)) {pair} AS first_view", f"max(if(behavior = 'buy', ts_s, NULL)) {pair} AS last_buy"
+        steps.selectExpr(
+            "*", f"min(if(behavior = 'pv', first_s, NULL)) {pair} AS first_view", f"max(if(behavior = 'buy', last_s, NULL)) {pair} AS last_buy"
         )
         .where("first_view IS NOT NULL")
         .groupBy("user_id", "item_id")
         .agg(
-            F.expr("max(behavior = 'cart' AND ts_s >= first_view)").cast("bigint").alias("carted"),
-            F.expr("max(behavior = 'cart' AND ts_s >= first_view AND coalesce(ts_s <= last_buy, false))").cast("bigint").alias("bought"),
+            F.expr("max(behavior = 'cart' AND carted_s >= first_view)").cast("bigint").alias("carted"),
+            F.expr("max(behavior = 'cart' AND carted_s >= first_view AND coalesce(carted_s <= last_buy, false))").cast("bigint").alias("bought"),
         )
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("viewers"), F.sum("carted").alias("carters"), F.sum("bought").alias("buyers"))
