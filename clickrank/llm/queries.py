@@ -16,7 +16,7 @@ from clickrank.llm.line_templates import drop_recurring_lines
 from clickrank.llm.near_duplicates import near_duplicate_groups
 from clickrank.llm.sharding import assign_shards
 from clickrank.llm.storage import read_table
-from clickrank.llm.url_filter import HostRule, judge_urls, labelled_urls, learn_url_filter
+from clickrank.llm.url_filter import HostRule
 from clickrank.llm.vector_codes import encode_vectors, learn_codebooks
 from clickrank.llm.warc_derivatives import derive_records
 from clickrank.llm.whitening import fixed_point, learn_whitening, whiten
@@ -100,12 +100,6 @@ URL_RULES = (
 )
 
 
-def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page by its address."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), learn_url_filter(labelled_urls(spark)), URL_RULES)
-    return judged.withColumnRenamed("id", "page_id")
-
-
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is to a model of nine tenths of them."""
     scores = score_texts(read_table(spark, data_dir, "documents"), id_remainder(10) != 0)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.llm.benchmark_overlap import lower_ascii
@@ -26,27 +26,6 @@ MOST_LABELLED = 10_000
 ALLOWED_WEIGHT = 2.0
 REGULARISATION = 0.0001
 
-# Host names made up for training.  Blocked: gambling, pill shops, adult sites,
-# advertising and tracking servers, link farms.
-BLOCKED_NAMES = """
-online-casino royalcasino casino-bonus casino vegas-casino megawin win-cash poker-win big-win winbig bestbets sports-bets
-bets free-bet freebets24 free-spins slots jackpot cheap-meds pills pills-online dietpills cheappharma buy-pills cheap-viagra
-cheap-loans adult adult-videos adultchat x-adult xxx-adult hot-xxx ads ads-server ad-track trackads click-track popads
-tracker-ads ads-click adserver my-ads trackers track-pixel cheap-pharmacy pill-shop pills24 spam spam-links linkfarm link-farm seo-spam spamfarm spam-blog farm-links
-"""
-ALLOWED_NAMES = """
-citylibrary gardening weather museum riverside bakery history-notes university cycling astronomy theatre health recipes school
-travel-diary chess openmaps orchestra wiki knitting science townhall trains birds photography woodwork nature law translation
-cinema hiking poetry music anthem northern thornton other thread nation gathering station heather weather-station leather
-mention the-herald wintergarden alphabet eastern another mother thinking ancient ocean tides handbook sherlock lantern
-relationships friendship township nations fashion stationery interest letters reader garden-notes village thirteen threads thunder white-house shelter
-"""
-# Each name is learned with these, so that they tell nothing by themselves.
-ADDRESS_FORMS = (
-    "http://{}.example.com/en/1", "https://www.{}.example.net/fr/2.html", "http://m.{}.example.org/de/3/", "https://blog.{}.example.com/es/4",
-    "http://{}.example.net/", "https://{}.example.org/en/5?page=2", "http://www.{}.example.com/de/6#top", "https://{}.example.net/en/7",
-)
-
 
 @dataclass(frozen=True)
 class HostRule:
@@ -92,16 +71,6 @@ def _with_features(urls: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=BUCKETS, binary=True, inputCol="sequences", outputCol="features").transform(urls).drop("sequences")
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table: ``(url, label)`` with label 1 for addresses to block."""
-    names = [(name, 1.0) for name in BLOCKED_NAMES.split()] + [(name, 0.0) for name in ALLOWED_NAMES.split()]
-    values = ", ".join(f"('{name}', {label}D)" for name, label in names)
-    forms = F.array(*map(F.lit, ADDRESS_FORMS))
-    return spark.sql(f"SELECT * FROM VALUES {values} AS labelled(name, label)").select(
-        F.explode(F.transform(forms, lambda form: F.replace(form, F.lit("{}"), F.col("name")))).alias("url"), "label"
-    )
-
-
 def learn_url_filter(labelled: DataFrame, *, most_rows: int = MOST_LABELLED) -> LogisticRegressionModel:
     """Fit on rows ``(url, label)``; of a larger table, ``most_rows`` of them by hash."""
     host, path = host_and_path(F.col("url"))
@@ -125,3 +94,17 @@ def judge_urls(
     judged = model.transform(_with_features(urls)).withColumn("block_probability", vector_to_array("probability")[1])
     learned = F.when(F.col("block_probability") >= 0.5, "block").otherwise("allow")
     return judged.select("id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"), "block_probability")
+
+
+def url_filter_errors(labelled: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """How the classifier alone does on rows ``(url, label)``, in one row: (urls, missed, wrongly_blocked).
+
+    To learn how it does on unknown hosts, pass addresses of hosts that ``model`` hasn't seen.
+    """
+    judged = judge_urls(labelled.where("label IS NOT NULL"), model, (), id_column="label")
+    blocked = F.col("verdict") == "block"
+    return judged.agg(
+        F.count(F.lit(1)).alias("urls"),
+        F.count_if((F.col("id") == 1) & ~blocked).alias("missed"),
+        F.count_if((F.col("id") == 0) & blocked).alias("wrongly_blocked"),
+    )

@@ -27,7 +27,7 @@ from clickrank.llm.languages import best_path, identify_languages, learn_languag
 from clickrank.llm.line_templates import drop_recurring_lines
 from clickrank.llm.near_duplicates import near_duplicate_groups
 from clickrank.llm.sharding import assign_shards
-from clickrank.llm.url_filter import judge_urls, labelled_urls, learn_url_filter
+from clickrank.llm.url_filter import judge_urls, learn_url_filter, url_filter_errors
 from clickrank.llm.warc_derivatives import derive, derive_records, write_warc
 
 WORDS = "river stone über lamp garden seven cloud paper window naïve horse letter engine candle market".split()
@@ -293,10 +293,40 @@ def test_passages_equal_brute_force(spark):
     assert Counter((row.doc_id, *row.text.split()) for row in cleaned.collect()) == Counter((doc_id, *words) for doc_id, words in expected)
 
 
+def labelled_hosts(spark, blocked, allowed):
+    """Addresses made up for these tests, with label 1 for those to block."""
+    rows = [(form.format(name), label) for label, names in ((1.0, blocked), (0.0, allowed)) for name in names.split()
+            for form in ("http://{}.example.com/en/1", "https://www.{}.example.net/de/", "http://m.{}.example.org/fr/2")]
+    return spark.createDataFrame([*rows, ("http://unlabelled.example.com/", None)], "url string, label double")
+
+
+BLOCKED_HOSTS = "casino casino-bonus vegas-casino bets free-bets sports-bets pills buy-pills pills-online"
+ALLOWED_HOSTS = "gardening garden-notes weather weather-station museum history-museum library citylibrary school"
+
+
+def test_url_filter_on_unknown_hosts(spark):
+    model = learn_url_filter(labelled_hosts(spark, BLOCKED_HOSTS, ALLOWED_HOSTS))
+    unknown = labelled_hosts(spark, "royal-casino pills-and-bets", "museum-school my-weather")
+    assert tuple(url_filter_errors(unknown, model).first()) == (12, 0, 0)
+    swapped = unknown.withColumn("label", 1 - F.col("label"))
+    assert tuple(url_filter_errors(swapped, model).first()) == (12, 6, 6)
+    assert tuple(url_filter_errors(unknown.limit(0), model).first()) == (0, 0, 0)
+
+
+def test_url_verdicts_with_repeated_rows_and_clashing_columns(spark):
+    model = learn_url_filter(labelled_hosts(spark, BLOCKED_HOSTS, ALLOWED_HOSTS))
+    pages = spark.createDataFrame([(1, "http://casino.example.com/a")] * 2 + [(None, None)], "page_id int, url string")
+    for name in ("id", "host", "features", "probability", "letters"):
+        pages = pages.withColumn(name, F.lit("kept apart"))
+    found = judge_urls(pages, model, queries.URL_RULES)
+    assert sorted((row.id or 0, row.host, row.verdict) for row in found.collect())[1:] == [(1, "casino.example.com", "block")] * 2
+    assert judge_urls(pages.limit(0), model, ()).count() == 0
+
+
 def test_url_verdicts(spark):
-    # The last two hosts are not in the training table.
+    # The last two hosts are not among those learned.
     urls = ["HTTP://A.Example.NET/en/1?x", "http://a.example.net", "x://example.com/de/", None, "no address", "http://casino-bets-online.example.com/en", "http://gardening-weather.example.com/en"]
-    model = learn_url_filter(labelled_urls(spark))
+    model = learn_url_filter(labelled_hosts(spark, BLOCKED_HOSTS, ALLOWED_HOSTS))
     found = by_id(judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), model, queries.URL_RULES))
     assert (found[0].host, found[0].path, found[0].rule, found[0].verdict) == ("a.example.net", "/en/1", "example.net/en/", "allow")
     assert (found[1].path, found[1].rule) == ("", None)
