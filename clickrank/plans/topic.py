@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators.ingest import behavior_topic_events, behavior_topic_rejects
-from clickrank.operators.ranking import top_n_per_window
+from clickrank.operators.ranking import top_n_of_all
 from clickrank.operators.window_counts import sliding_window_counts
 from clickrank.plans.items import SIZE, SLIDE, TOP_N, is_page_view
 from clickrank.plans.sql_parts import behavior_parsed, ranked, sliding_counts
@@ -44,7 +44,7 @@ def hot_items_of_records(records: DataFrame, n: int = TOP_N) -> DataFrame:
     """
     events = behavior_topic_events(records, on_error="drop")
     counts = sliding_window_counts(events, "item_id", size=SIZE, slide=SLIDE, where=is_page_view())
-    return top_n_per_window(counts, "item_id", n).select("window_end_ms", "item_id", "cnt", "row_num")
+    return top_n_of_all(counts, "item_id", n).select("window_end_ms", "item_id", "cnt", "row_num")
 
 
 # Topic records decoded and checked: a message is valid when its value is present,

@@ -1,8 +1,8 @@
 """The SQL hot-items ranking delivered as a changelog of additions and removals.
 
 Each micro-batch of arriving behaviour files changes the ranking of the
-windows its page views fall in.  The job stores every micro-batch's window
-counts in a folder of its own and ranks the touched window days twice with the
+windows its page views fall in.  The job stores every micro-batch's pane
+counts in a folder of its own and ranks the touched windows twice with the
 same SQL statement: over earlier micro-batches, and over those plus the new
 one.  The difference is written as (is_add, window_end_ms, item_id, cnt,
 row_num) rows under the micro-batch id.  A file may thus arrive in parts, and
@@ -22,18 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickrank.functions.windows import SlidingWindows
 from clickrank.operators.ranking import changelog
-from clickrank.operators.upsert import page_views, window_day
-from clickrank.operators.window_counts import sliding_window_counts
-from clickrank.plans.items import RANK_COUNTS_STATEMENT
+from clickrank.operators.upsert import page_views
+from clickrank.operators.window_counts import pane_counts, window_sums
+from clickrank.plans.items import rank_counts_statement
 from clickrank.streaming.windowed import BATCH_ID_COLUMN
 
-CONTRIBUTION_SCHEMA = f"window_end_ms bigint, item_id bigint, cnt bigint, {BATCH_ID_COLUMN} bigint, window_day bigint"
+PANE_SCHEMA = f"pane bigint, item_id bigint, pane_cnt bigint, {BATCH_ID_COLUMN} bigint"
 
 
 def _ranking(counts: DataFrame, view: str, n: int) -> DataFrame:
     counts.createOrReplaceTempView(view)
-    return counts.sparkSession.sql(RANK_COUNTS_STATEMENT.format(view=view, n=int(n)))
+    return counts.sparkSession.sql(rank_counts_statement(view, n))
 
 
 def hot_items_changelog_stream(
@@ -41,26 +42,30 @@ def hot_items_changelog_stream(
     size="1 hour", slide="5 minutes", trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the changelog job over a stream of behaviour line files."""
-    contributions_path = os.path.join(table_root, "contributions")
+    panes_path = os.path.join(table_root, "panes")
+    geometry = SlidingWindows.of(size, slide)
+    reach = geometry.size_us // geometry.pane_us - 1
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = sliding_window_counts(page_views(batch), "item_id", size=size, slide=slide)
-        own_path = os.path.join(contributions_path, f"{BATCH_ID_COLUMN}={batch_id}")
-        new.withColumn("window_day", window_day()).write.mode("overwrite").partitionBy("window_day").parquet(own_path)
-        stored = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contributions_path)
-        days = stored.where(F.col(BATCH_ID_COLUMN) == batch_id).select("window_day").distinct()
-        touched = stored.join(days, "window_day", "left_semi")
-
-        def counts(upto: int) -> DataFrame:
-            return (
-                touched.where(F.col(BATCH_ID_COLUMN) <= upto)
-                .groupBy("window_end_ms", "item_id")
-                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-            )
-
-        before = _ranking(counts(batch_id - 1), "ranking_before", n)
-        after = _ranking(counts(batch_id), "ranking_after", n)
+        new = pane_counts(page_views(batch), "item_id", geometry)
+        new.write.mode("overwrite").parquet(os.path.join(panes_path, f"{BATCH_ID_COLUMN}={batch_id}"))
+        stored = spark.read.schema(PANE_SCHEMA).parquet(panes_path).where(F.col(BATCH_ID_COLUMN) <= batch_id)
+
+        # Only windows that hold a new page view can change, and they reach a little beyond its pane.
+        touched = stored.where(F.col(BATCH_ID_COLUMN) == batch_id).select("pane").distinct()
+        windows = touched.select(F.explode(geometry.window_ends_ms(F.col("pane"))).alias("window_end_ms")).distinct()
+        near = touched.select(F.explode(F.sequence(F.col("pane") - reach, F.col("pane") + reach)).alias("pane")).distinct()
+        counts = window_sums(
+            stored.join(F.broadcast(near), "pane", "left_semi").withColumn(
+                "earlier_cnt", F.when(F.col(BATCH_ID_COLUMN) < batch_id, F.col("pane_cnt")).otherwise(0)
+            ),
+            "item_id", geometry, {"cnt": "pane_cnt", "cnt_before": "earlier_cnt"},
+        ).join(F.broadcast(windows), "window_end_ms", "left_semi")
+
+        earlier = counts.where(F.col("cnt_before") > 0).select("window_end_ms", "item_id", F.col("cnt_before").alias("cnt"))
+        before = _ranking(earlier, "ranking_before", n)
+        after = _ranking(counts.select("window_end_ms", "item_id", "cnt"), "ranking_after", n)
         changes = changelog(before, after)
         changes.write.mode("overwrite").parquet(f"{output}/{BATCH_ID_COLUMN}={batch_id}")
 
