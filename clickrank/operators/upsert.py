@@ -2,24 +2,29 @@
 
 A stored table lives in a folder with three Parquet tables:
 
-- ``views``: the page views of every load, partitioned by day.  A load is only
-  ever added.  A line is known by source_file and line_no and counts once,
-  however files are split over loads and however often they are delivered.
-  Lines without a number can't be told apart and count each time.
+- ``views``: the page views of every load, partitioned by day.  A line is known
+  by source_file and line_no and is added once, however files are split over
+  loads and however often they are delivered.  Lines without a number can't be
+  told apart and are added each time.
 - ``counts``: one row per (window_end_ms, item_id) with the count over all
   delivered lines, partitioned by window day.
 - ``leaderboard``: one row per (window_end_ms, row_num), the top N items of
   every window, partitioned by window day.
 
-After a load only the window days it touches are worked out again, from the
-page views of the days that reach into them.  They are written with dynamic
-partition overwrite, so a load that failed half-way can be applied again.
-Loads of one table must be applied one at a time.
+All days before 1970 share one partition, and so do those from 2100 on: lines with
+broken times would otherwise make a tiny partition for each day they name.
+
+After a load only the window days that its new lines touch are worked out again,
+from the page views of the days that reach into them.  They are written with
+dynamic partition overwrite.  ``merged`` notes which loads each table holds, so a
+load that failed half-way is caught up by the next one.  Loads of one table must be
+applied one at a time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +33,7 @@ from clickrank.functions.behavior import PAGE_VIEW
 from clickrank.functions.durations import to_micros
 from clickrank.functions.numbers import floor_div
 from clickrank.operators.ingest import behavior_events
-from clickrank.operators.ranking import top_n_per_window
+from clickrank.operators.ranking import top_n_of_all
 from clickrank.operators.window_counts import sliding_window_counts
 from clickrank.plans.sql_parts import behavior_parsed, ranked, sliding_counts
 
@@ -37,23 +42,40 @@ MICROS_PER_DAY = 1_000 * MILLIS_PER_DAY
 VIEWS = "views"
 COUNTS = "counts"
 LEADERBOARD = "leaderboard"
+MERGED = "merged"
+# Days since 1970 that have a partition of their own; those beyond share the next one on either side.
+FIRST_DAY, LAST_DAY = 0, 47_481
+# A task writes so many partitions side by side, each with a buffer of so many bytes, instead of sorting its rows by partition.
+OPEN_FILES, FILE_BUFFER = 16, 16 * 1024 * 1024
 # Partition columns are part of the schemas, so Spark never guesses their types.
-VIEW_SCHEMA = "source_file string, line_no bigint, item_id bigint, ts timestamp, day bigint"
+VIEW_SCHEMA = "source_file string, line_no bigint, item_id bigint, ts timestamp, load_id string, day bigint"
+MERGED_SCHEMA = "load_id string"
 COUNT_SCHEMA = "window_end_ms bigint, item_id bigint, cnt bigint, window_day bigint"
 LEADERBOARD_SCHEMA = "window_end_ms bigint, row_num bigint, item_id bigint, cnt bigint, window_day bigint"
 
 
+def _partition_day(day: Column) -> Column:
+    return F.greatest(F.least(day, F.lit(LAST_DAY + 1)), F.lit(FIRST_DAY - 1)).cast("bigint")
+
+
 def window_day(column: str = "window_end_ms") -> Column:
-    return floor_div(F.col(column), MILLIS_PER_DAY)
+    return _partition_day(floor_div(F.col(column), MILLIS_PER_DAY))
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_FILES))
+    try:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("parquet.block.size", FILE_BUFFER)
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+    finally:
+        conf.set(name, before)
 
 
 def page_views(load_lines: DataFrame) -> DataFrame:
@@ -62,9 +84,39 @@ def page_views(load_lines: DataFrame) -> DataFrame:
     return views.select("source_file", "line_no", "item_id", "ts")
 
 
-def _distinct_lines(views: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: str, *partition_by: str) -> DataFrame:
+    """The table at ``path``, made without rows if there is none yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _add_new_lines(spark: SparkSession, load_lines: DataFrame, views_path: str) -> None:
+    """Append the load's page views whose lines aren't stored yet."""
+    day = _partition_day(floor_div(F.unix_micros("ts"), MICROS_PER_DAY))
+    load = page_views(load_lines).withColumns({"load_id": F.lit(uuid.uuid4().hex), "day": day})
+    days = [row.day for row in load.select("day").distinct().collect()]
+    known = _stored(spark, views_path, VIEW_SCHEMA, "day").where(F.col("day").isin(days)).select(
+        F.col("source_file").alias("known_file"), F.col("line_no").alias("known_no")
+    )
     numbered = F.col("line_no").isNotNull()
-    return views.where(numbered).dropDuplicates(["source_file", "line_no"]).unionByName(views.where(~numbered))
+    same_line = F.col("source_file").eqNullSafe(F.col("known_file")) & (F.col("line_no") == F.col("known_no"))
+    new = load.where(numbered).dropDuplicates(["source_file", "line_no"]).join(known, same_line, "left_anti")
+    new.unionByName(load.where(~numbered)).write.mode("append").partitionBy("day").parquet(views_path)
+
+
+def _catch_up(spark: SparkSession, table_root: str, table: str, reach: int, rows_of) -> None:
+    """Write the window days of ``table`` again that loads it doesn't hold yet touch; ``rows_of`` gives their rows."""
+    merged_path = os.path.join(table_root, MERGED, table)
+    views = spark.read.schema(VIEW_SCHEMA).parquet(os.path.join(table_root, VIEWS))
+    missing = views.select("load_id", "day").distinct().join(_stored(spark, merged_path, MERGED_SCHEMA), "load_id", "left_anti").collect()
+    if not missing:
+        return
+    # A view lies in windows that end on its own day or up to a window's length later.
+    days = sorted({row.day + i for row in missing for i in range(reach + 1)})
+    rows = rows_of(days).withColumn("window_day", window_day()).where(F.col("window_day").isin(days))
+    overwrite_partitions(rows, os.path.join(table_root, table), "window_day")
+    loads = sorted({(row.load_id,) for row in missing})
+    spark.createDataFrame(loads, MERGED_SCHEMA).coalesce(1).write.mode("append").parquet(merged_path)
 
 
 def apply_load(
@@ -73,31 +125,26 @@ def apply_load(
 ) -> None:
     """Merge one load of lines into the stored tables under ``table_root``.
 
-    Updates ``counts`` always and ``leaderboard`` when ``n`` is given.
+    Updates ``counts`` always and ``leaderboard`` when ``n`` is given.  A load
+    whose lines are all stored changes nothing.
     """
     views_path, counts_path = os.path.join(table_root, VIEWS), os.path.join(table_root, COUNTS)
-    day = floor_div(F.unix_micros("ts"), MICROS_PER_DAY)
-    load = page_views(load_lines).withColumn("day", day)
-    load.write.mode("append").partitionBy("day").parquet(views_path)
-
-    # A view lies in windows that end on its own day or up to a window's length later,
-    # and those hold views from as many days before.
     reach = -(-to_micros(size) // MICROS_PER_DAY)
-    touched = load.select("day").distinct().select(
-        F.explode(F.sequence(F.col("day"), F.col("day") + reach)).alias("window_day")
-    ).distinct()
-    needed = touched.select(
-        F.explode(F.sequence(F.col("window_day") - reach, F.col("window_day"))).alias("day")
-    ).distinct()
-    stored = spark.read.schema(VIEW_SCHEMA).parquet(views_path).join(needed, "day", "left_semi")
-    counts = sliding_window_counts(_distinct_lines(stored), "item_id", size=size, slide=slide)
-    overwrite_partitions(
-        counts.withColumn("window_day", window_day()).join(touched, "window_day", "left_semi"), counts_path, "window_day"
-    )
+    _add_new_lines(spark, load_lines, views_path)
+
+    def counts(days: list[int]) -> DataFrame:
+        # Windows of these days hold views from as many days before.
+        needed = sorted({day - i for day in days for i in range(reach + 1)})
+        views = spark.read.schema(VIEW_SCHEMA).parquet(views_path).where(F.col("day").isin(needed))
+        return sliding_window_counts(views, "item_id", size=size, slide=slide)
+
+    def leaders(days: list[int]) -> DataFrame:
+        changed = spark.read.schema(COUNT_SCHEMA).parquet(counts_path).where(F.col("window_day").isin(days))
+        return top_n_of_all(changed.drop("window_day"), "item_id", n)
+
+    _catch_up(spark, table_root, COUNTS, reach, counts)
     if n is not None:
-        changed = spark.read.schema(COUNT_SCHEMA).parquet(counts_path).join(touched, "window_day", "left_semi")
-        ranking = top_n_per_window(changed, "item_id", n).withColumn("window_day", window_day())
-        overwrite_partitions(ranking, os.path.join(table_root, LEADERBOARD), "window_day")
+        _catch_up(spark, table_root, LEADERBOARD, reach, leaders)
 
 
 def read_counts(spark: SparkSession, table_root: str) -> DataFrame:

@@ -104,3 +104,15 @@ def test_changelog_of_a_file_that_arrives_in_parts(spark):
     for r in read_changelog(spark, os.path.join(out, "data")).collect():
         net[tuple(r)[2:]] += 1 if r.is_add else -1
     assert +net == {(101, 4, 1): 12}
+
+
+def test_broken_times_share_a_partition_and_known_lines_change_nothing(spark, tmp_path):
+    root = str(tmp_path / "table")
+    # Times in milliseconds where seconds belong, made up for the test.
+    lines = lines_df(spark, ["1,7,1,pv,1704067200"] + [f"1,7,1,pv,{1704067200000 + day * 86400}" for day in range(30)])
+    apply_load(spark, lines, root, n=5)
+    folders = {name for name in os.listdir(os.path.join(root, "counts")) if name.startswith("window_day=")}
+    assert len(folders) == 2 and read_counts(spark, root).count() == 31 * 12
+    files = {(at, name) for at, _, names in os.walk(os.path.join(root, "counts")) for name in names}
+    apply_load(spark, lines, root, n=5)
+    assert files == {(at, name) for at, _, names in os.walk(os.path.join(root, "counts")) for name in names}
