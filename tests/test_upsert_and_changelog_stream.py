@@ -116,3 +116,10 @@ def test_broken_times_share_a_partition_and_known_lines_change_nothing(spark, tm
     files = {(at, name) for at, _, names in os.walk(os.path.join(root, "counts")) for name in names}
     apply_load(spark, lines, root, n=5)
     assert files == {(at, name) for at, _, names in os.walk(os.path.join(root, "counts")) for name in names}
+
+
+def test_a_leaderboard_kept_from_the_second_load_on_holds_the_first_too(spark, tmp_path):
+    root = str(tmp_path / "table")
+    apply_load(spark, lines_df(spark, ["1,101,1,pv,1704067200"], "a.csv"), root)
+    apply_load(spark, lines_df(spark, ["1,102,1,pv,1704240000"], "b.csv"), root, n=5)
+    assert {r.item_id for r in read_leaderboard(spark, root).collect()} == {101, 102}
