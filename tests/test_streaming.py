@@ -121,6 +121,26 @@ def test_times_at_the_ends_of_the_range_stop_no_stream(spark):
     assert windows_of(spark, out, 9) == []
 
 
+def test_state_grows_with_panes_not_with_every_window_of_every_key(spark):
+    out = tempfile.mkdtemp(prefix="out-")
+    lines = line_file_stream(spark, replay([[pv(item, 1) for item in range(50)]]), 1)
+    query = jobs.item_window_counts_stream(lines, os.path.join(out, "data"), os.path.join(out, "ckpt"))
+    query.awaitTermination()
+    assert query.exception() is None
+    assert sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) == 12
+    assert spark.read.parquet(os.path.join(out, "ckpt", "panes", "0")).count() == 50
+
+
+def test_panes_are_dropped_when_their_windows_have_closed(spark):
+    out = tempfile.mkdtemp(prefix="out-")
+    batches = [[pv(item, 1) for item in range(50)], [pv(1, 200)], [pv(1, 201)], [pv(1, 202)]]
+    query = jobs.item_window_counts_stream(line_file_stream(spark, replay(batches), 1), os.path.join(out, "data"), os.path.join(out, "ckpt"))
+    query.awaitTermination()
+    assert query.exception() is None
+    last = spark.read.parquet(os.path.join(out, "ckpt", "panes", str(query.lastProgress["batchId"] % 2)))
+    assert [r.item_id for r in last.where("pane IS NOT NULL").select("item_id").distinct().collect()] == [1]
+
+
 def test_restart_from_checkpoint_reads_each_file_once(spark):
     files = [F1_LINES[:5], F1_LINES[5:], [END]]
     once = read(spark, run(spark, jobs.hot_items_stream, replay(files))).collect()
