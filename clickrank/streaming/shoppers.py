@@ -7,12 +7,11 @@ dropped from their state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from clickrank.operators.ingest import timely_topic_events
 from clickrank.plans.sql_parts import behavior_parsed
@@ -28,6 +27,8 @@ def abandoned(carts: Iterable[int], buys: Iterable[int], complete_s: int) -> lis
     """Seconds of ``carts`` followed by neither a purchase nor another cart within an hour.
 
     Only those whose hour has passed if everything up to ``complete_s`` is known.
+    This is the rule of ``cart_reminders_stream`` for the carts and purchases of one
+    item by one shopper.
     """
     carts, buys = set(carts), set(buys)
     due = sorted(t for t in carts if t + REMIND_AFTER_S <= complete_s)
@@ -37,47 +38,6 @@ def abandoned(carts: Iterable[int], buys: Iterable[int], complete_s: int) -> lis
     ]
 
 
-class CartReminders(StatefulProcessor):
-    """Keeps the last hours' carts and purchases of one item by one shopper, and wakes up when a cart's hour is over."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.seconds = handle.getValueState("seconds", "carts array<bigint>, buys array<bigint>")
-
-    def _known(self) -> tuple[set[int], set[int]]:
-        carts, buys = self.seconds.get() if self.seconds.exists() else ((), ())
-        return set(carts), set(buys)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        carts, buys = self._known()
-        before = carts | buys
-        for part in rows:
-            seconds = part["ts"].map(pd.Timestamp.timestamp).astype("int64")
-            carts |= set(seconds[part["behavior"] == "cart"].tolist())
-            buys |= set(seconds[part["behavior"] == "buy"].tolist())
-        self.seconds.update((sorted(carts), sorted(buys)))
-        for second in (carts | buys) - before:
-            self.handle.registerTimer((second + REMIND_AFTER_S) * 1000 + 1)
-        yield pd.DataFrame()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        complete_s = (timerValues.getCurrentWatermarkInMs() - 1) // 1000
-        carts, buys = self._known()
-        found = abandoned(carts, buys, complete_s)
-        # Messages up to complete_s have all been read, so older events can only matter to carts still waiting.
-        carts, buys = ([t for t in sorted(x) if t + REMIND_AFTER_S > complete_s] for x in (carts, buys))
-        if carts or buys:
-            self.seconds.update((carts, buys))
-        else:
-            self.seconds.clear()
-        user_id, item_id = key
-        at = pd.Series(found, dtype="int64") * 1000
-        yield pd.DataFrame({"user_id": user_id, "item_id": item_id, "carted_at_ms": at, "remind_at_ms": at + REMIND_AFTER_S * 1000})
-
-    def close(self) -> None:
-        pass
-
-
 def cart_reminders_stream(
     records: DataFrame, output: str, checkpoint: str, *, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
@@ -86,15 +46,20 @@ def cart_reminders_stream(
     A purchase of the item, or putting it in the cart again, within the hour
     settles a cart.  Repeated messages change nothing.
     """
-    events = timely_topic_events(records).where(F.col("behavior").isin("cart", "buy"))
+    events = timely_topic_events(records).where(F.col("behavior").isin("cart", "buy")).select("user_id", "item_id", "behavior", "ts")
+    events = events.withWatermark("ts", DELAY)
+    # Purchases stay in until after the join, as they advance event time too.
+    seconds = events.dropDuplicates(["user_id", "item_id", "behavior", "ts"])
+    later = events.select(*(F.col(c).alias(f"later_{c}") for c in events.columns))
+    settles = F.expr(
+        f"later_user_id = user_id AND later_item_id = item_id AND later_ts >= ts AND later_ts <= ts + INTERVAL {REMIND_AFTER_S} SECONDS"
+        " AND (later_behavior = 'buy' OR later_ts > ts)"
+    )
+    carted_at_ms = F.unix_millis("ts")
     reminders = (
-        events.select("user_id", "item_id", "behavior", "ts")
-        .withWatermark("ts", DELAY)
-        .groupBy("user_id", "item_id")
-        .transformWithStateInPandas(
-            CartReminders(), "user_id bigint, item_id bigint, carted_at_ms bigint, remind_at_ms bigint",
-            outputMode="Append", timeMode="EventTime",
-        )
+        seconds.join(later, settles, "left_outer")
+        .where("behavior = 'cart' AND later_ts IS NULL")
+        .select("user_id", "item_id", carted_at_ms.alias("carted_at_ms"), (carted_at_ms + REMIND_AFTER_S * 1000).alias("remind_at_ms"))
     )
     return write_append(reminders, output, checkpoint, trigger, state_partitions=state_partitions)
 

@@ -88,6 +88,17 @@ def test_carts_left_alone_for_an_hour_are_reported_once(spark):
     assert found == sorted(expected) and (9, 8, DAY0 * 1000, (DAY0 + HOUR) * 1000) in found
 
 
+def test_cart_reminders_run_no_python_for_each_user_and_item(spark):
+    folder, out = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="out-")
+    write_batch(folder, 0, END, 0)
+    query = shoppers.cart_reminders_stream(
+        topic_record_stream(spark, folder, 1), os.path.join(out, "data"), os.path.join(out, "ckpt"), state_partitions=1
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    assert {state["operatorName"] for state in query.lastProgress["stateOperators"]} == {"dedupe", "symmetricHashJoin"}
+
+
 def test_purchases_are_credited_to_the_last_view(spark):
     messages, found = replay(spark, shoppers.credited_purchases_stream)
     expected = []
