@@ -36,6 +36,7 @@ from clickrank.operators.ingest import behavior_events
 from clickrank.operators.ranking import top_n_of_all
 from clickrank.operators.window_counts import sliding_window_counts
 from clickrank.plans.sql_parts import behavior_parsed, ranked, sliding_counts
+from clickrank.sources.sinks import store
 
 MILLIS_PER_DAY = 86_400_000
 MICROS_PER_DAY = 1_000 * MILLIS_PER_DAY
@@ -92,16 +93,20 @@ def _stored(spark: SparkSession, path: str, schema: str, *partition_by: str) ->
 
 def _add_new_lines(spark: SparkSession, load_lines: DataFrame, views_path: str) -> None:
     """Append the load's page views whose lines aren't stored yet."""
-    day = _partition_day(floor_div(F.unix_micros("ts"), MICROS_PER_DAY))
-    load = page_views(load_lines).withColumns({"load_id": F.lit(uuid.uuid4().hex), "day": day})
-    days = [row.day for row in load.select("day").distinct().collect()]
-    known = _stored(spark, views_path, VIEW_SCHEMA, "day").where(F.col("day").isin(days)).select(
-        F.col("source_file").alias("known_file"), F.col("line_no").alias("known_no")
-    )
+    load = store(page_views(load_lines), "load")  # lines are parsed once, though their views are read several times
+    day = _partition_day(floor_div(F.unix_micros("ts"), MICROS_PER_DAY)).alias("day")
+    days = [row.day for row in load.select(day).distinct().collect()]
+    known = _stored(spark, views_path, VIEW_SCHEMA, "day").where(F.col("day").isin(days)).select(*load.columns, F.lit(True).alias("known"))
     numbered = F.col("line_no").isNotNull()
-    same_line = F.col("source_file").eqNullSafe(F.col("known_file")) & (F.col("line_no") == F.col("known_no"))
-    new = load.where(numbered).dropDuplicates(["source_file", "line_no"]).join(known, same_line, "left_anti")
-    new.unionByName(load.where(~numbered)).write.mode("append").partitionBy("day").parquet(views_path)
+    # One grouping finds repeats within the load and lines already stored.  It hashes, as no text is carried along.
+    new = (
+        load.withColumn("known", F.lit(False)).unionByName(known).where(numbered)
+        .groupBy("source_file", "line_no")
+        .agg(F.first("item_id").alias("item_id"), F.first("ts").alias("ts"), F.max("known").alias("known"))
+        .where(~F.col("known"))
+    )
+    rows = new.drop("known").unionByName(load.where(~numbered)).select("*", F.lit(uuid.uuid4().hex).alias("load_id"), day)
+    rows.write.mode("append").partitionBy("day").parquet(views_path)
 
 
 def _catch_up(spark: SparkSession, table_root: str, table: str, reach: int, rows_of) -> None:

@@ -46,6 +46,19 @@ def test_a_line_delivered_twice_in_one_load_counts_once(spark):
     assert total == 12 * 9
 
 
+def test_a_load_is_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        parsed.add(1)
+        return value
+
+    lines = lines_df(spark, F1_LINES, "a.csv")
+    lines = lines.withColumn("value", F.udf(count, "string").asNondeterministic()("value"))
+    apply_load(spark, lines, os.path.join(tempfile.mkdtemp(prefix="table-"), "t"), n=5)
+    assert parsed.value == len(F1_LINES)
+
+
 def test_changelog_stream_nets_to_the_ranking(spark):
     files = [F1_LINES[:4], F1_LINES[4:8], F1_LINES[8:]]
     out = tempfile.mkdtemp(prefix="changes-")
